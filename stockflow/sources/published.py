@@ -53,3 +53,55 @@ def current_path(spark: SparkSession, root: str) -> str:
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete version of the table at root."""
     return spark.read.parquet(current_path(spark, root))
+
+
+_BATCHES = T.StructType([
+    T.StructField("batch", T.StringType(), False),
+    T.StructField("part", T.StringType(), False),
+    T.StructField("path", T.StringType(), False),
+    T.StructField("committed_at", T.TimestampType(), False),
+])
+
+
+def append_batch(frames: dict[str, DataFrame], root: str) -> str:
+    """Append one batch of rows to each named table under root, all or nothing.
+
+    Every frame is written to a fresh folder; only when all writes have
+    committed is the batch listed in `root/_batches`. A run stopped half way
+    leaves only unlisted folders, which readers ignore, so rerunning the same
+    input appends it once.
+    """
+    root = root.rstrip("/")
+    now = dt.datetime.now(dt.timezone.utc)
+    batch = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    listed = []
+    spark = None
+    for part, df in frames.items():
+        path = f"{root}/{part}/batch={batch}"
+        df.write.mode("errorifexists").parquet(path)
+        listed.append((batch, part, path, now.replace(tzinfo=None)))
+        spark = df.sparkSession
+    if spark is not None:
+        marker = spark.createDataFrame(listed, _BATCHES)
+        marker.coalesce(1).write.mode("append").parquet(f"{root}/_batches")
+    return batch
+
+
+def committed_paths(spark: SparkSession, root: str, part: str) -> list[str]:
+    """Folders of the committed batches of one table under root."""
+    try:
+        listed = spark.read.schema(_BATCHES).parquet(f"{root.rstrip('/')}/_batches")
+    except Exception as exc:  # no batch has been committed yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
+    rows = listed.filter(F.col("part") == part).select("path").distinct().collect()
+    return sorted(r["path"] for r in rows)
+
+
+def read_batches(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
+    """All committed rows of one table under root; empty with `schema` before the first batch."""
+    paths = committed_paths(spark, root, part)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
