@@ -33,12 +33,18 @@ def stock_lookup(ledger: DataFrame) -> DataFrame:
 
 
 def resolve_scans(scan_log: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every distinct scan with its trimmed code, quantity, outcome and product.
+    """Every distinct scan (copies of a scan_id count once), resolved by lookup_scans."""
+    return lookup_scans(scan_log.dropDuplicates(["scan_id"]), ledger)
+
+
+def lookup_scans(scans: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each scan with its trimmed code, quantity, outcome and product.
 
     outcome (for every action): ignored (code null or under 4 characters),
-    not_found, out_of_stock (stock ≤ 0) or accepted.
+    not_found, out_of_stock (stock ≤ 0) or accepted. The ledger is a static
+    snapshot, so this also runs on a stream as a stream-static join.
     """
-    scans = scan_log.dropDuplicates(["scan_id"]).withColumn("code", strip_scan("barcode"))
+    scans = scans.withColumn("code", strip_scan("barcode"))
     joined = scans.join(stock_lookup(ledger), match_key("code") == F.col("_lkey"), "left")
     outcome = (
         F.when(F.col("code").isNull() | (F.length("code") < 4), F.lit("ignored"))

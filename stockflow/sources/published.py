@@ -63,39 +63,59 @@ _BATCHES = T.StructType([
 ])
 
 
-def append_batch(frames: dict[str, DataFrame], root: str) -> str:
+def is_committed(spark: SparkSession, root: str, batch: str) -> bool:
+    """Whether a batch of that name is already listed under root."""
+    listed = _listed(spark, root)
+    return listed is not None and listed.filter(F.col("batch") == batch).limit(1).count() > 0
+
+
+def append_batch(frames: dict[str, DataFrame], root: str, batch: str | None = None) -> str:
     """Append one batch of rows to each named table under root, all or nothing.
 
     Every frame is written to a fresh folder; only when all writes have
     committed is the batch listed in `root/_batches`. A run stopped half way
     leaves only unlisted folders, which readers ignore, so rerunning the same
-    input appends it once.
+    input appends it once. A named batch (a stream's batch id, say) that is
+    already listed is not written again.
     """
     root = root.rstrip("/")
     now = dt.datetime.now(dt.timezone.utc)
-    batch = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    frames = {k: v for k, v in frames.items()}
+    spark = next(iter(frames.values())).sparkSession if frames else None
+    if batch is not None and spark is not None and is_committed(spark, root, batch):
+        return batch
+    batch = batch or f"{now:%Y%m%dT%H%M%S%f}"
+    attempt = uuid.uuid4().hex[:12]
     listed = []
-    spark = None
     for part, df in frames.items():
-        path = f"{root}/{part}/batch={batch}"
+        path = f"{root}/{part}/batch={batch}-{attempt}"
         df.write.mode("errorifexists").parquet(path)
         listed.append((batch, part, path, now.replace(tzinfo=None)))
-        spark = df.sparkSession
     if spark is not None:
         marker = spark.createDataFrame(listed, _BATCHES)
         marker.coalesce(1).write.mode("append").parquet(f"{root}/_batches")
     return batch
 
 
-def committed_paths(spark: SparkSession, root: str, part: str) -> list[str]:
-    """Folders of the committed batches of one table under root."""
+def _listed(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        listed = spark.read.schema(_BATCHES).parquet(f"{root.rstrip('/')}/_batches")
+        return spark.read.schema(_BATCHES).parquet(f"{root.rstrip('/')}/_batches")
     except Exception as exc:  # no batch has been committed yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
+            return None
         raise
-    rows = listed.filter(F.col("part") == part).select("path").distinct().collect()
+
+
+def committed_paths(spark: SparkSession, root: str, part: str) -> list[str]:
+    """Folders of the committed batches of one table under root, one per batch."""
+    listed = _listed(spark, root)
+    if listed is None:
+        return []
+    rows = (
+        listed.filter(F.col("part") == part)
+        .groupBy("batch").agg(F.min_by("path", "committed_at").alias("path"))
+        .collect()
+    )
     return sorted(r["path"] for r in rows)
 
 
