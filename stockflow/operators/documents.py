@@ -19,21 +19,21 @@ def invoice_totals(invoice_lines: DataFrame, staff: DataFrame) -> DataFrame:
     """Per invoice number: total, profit, units, lines, and the posting time and
     cashier of its lowest-id line ('N/A' when there is no such staff member).
 
-    A reused number merges both invoices. Lines are aggregated first, so the
-    staff lookup joins one row per invoice; adaptive execution broadcasts the
-    staff side when its measured size allows.
+    A reused number merges both invoices. Lines are aggregated first (every
+    aggregate has a fixed-width buffer, so it plans as a hash aggregate with a
+    map-side partial step), and the staff lookup joins one row per invoice;
+    adaptive execution broadcasts the staff side when its measured size allows.
     """
     per_invoice = invoice_lines.groupBy("invoice_no").agg(
         money_sum("total_sales").alias("total"),
         money_sum("profit").alias("profit"),
         count_sum("qty_sold").alias("units"),
         F.count(F.lit(1)).alias("lines"),
-        F.min_by(F.struct("created_at", "cashier_id"), "id").alias("_first"),
+        F.min_by("created_at", "id").alias("created_at"),
+        F.min_by("cashier_id", "id").alias("cashier_id"),
     )
     named = per_invoice.select(
-        "invoice_no", "total", "profit", "units", "lines",
-        F.col("_first.created_at").alias("created_at"),
-        F.col("_first.cashier_id").alias("cashier_id"),
+        "invoice_no", "total", "profit", "units", "lines", "created_at", "cashier_id",
     ).join(staff_names(staff, "cashier_id", "_name"), "cashier_id", "left")
     return named.select(
         "invoice_no", "total", "profit", "units", "lines", "created_at", "cashier_id",

@@ -61,18 +61,19 @@ def render_slips(invoice_lines: DataFrame, staff: DataFrame, settings: DataFrame
     )
     per_invoice = invoice_lines.groupBy("invoice_no").agg(
         F.array_sort(F.collect_list(F.struct("id", line_text.alias("text")))).alias("_lines"),
-        F.min_by(F.struct("created_at", "cashier_id"), "id").alias("_first"),
+        F.min_by("created_at", "id").alias("_created_at"),
+        F.min_by("cashier_id", "id").alias("_first_cashier"),
         F.sum("qty_sold").cast("long").alias("units"),
         F.sum("total_sales").cast("decimal(22,2)").alias("total"),
     )
     named = per_invoice.join(
-        staff_names(staff, "_cashier_id", "_cashier"), F.col("_first.cashier_id") == F.col("_cashier_id"), "left"
+        staff_names(staff, "_cashier_id", "_cashier"), F.col("_first_cashier") == F.col("_cashier_id"), "left"
     )
     slip = F.concat_ws(
         "\n",
         F.lit(store),
         F.concat(F.lit("Invoice: "), F.col("invoice_no")),
-        F.concat(F.lit("Date: "), F.date_format("_first.created_at", "MMM dd, yyyy HH:mm")),
+        F.concat(F.lit("Date: "), F.date_format("_created_at", "MMM dd, yyyy HH:mm")),
         F.concat(F.lit("Cashier: "), F.coalesce(F.col("_cashier"), F.lit("N/A"))),
         F.array_join(F.transform("_lines", lambda x: x["text"]), "\n"),
         F.concat(F.lit("Items: "), F.col("units").cast("string")),

@@ -33,8 +33,12 @@ def stock_lookup(ledger: DataFrame) -> DataFrame:
 
 
 def resolve_scans(scan_log: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every distinct scan (copies of a scan_id count once), resolved by lookup_scans."""
-    return lookup_scans(scan_log.dropDuplicates(["scan_id"]), ledger)
+    """Every distinct scan, resolved by lookup_scans.
+
+    Rows sharing a scan_id are identical copies, so a plain distinct removes
+    them with a hash aggregate on the row itself.
+    """
+    return lookup_scans(scan_log.distinct(), ledger)
 
 
 def lookup_scans(scans: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -99,7 +103,10 @@ def build_carts(scan_log: DataFrame, ledger: DataFrame) -> DataFrame:
     quantity is the last later set_qty plus the adds after that set (or all
     the adds when there is none).
     """
-    events = resolve_scans(scan_log, ledger).withColumn("o", F.struct("ts", "scan_id"))
+    # The resolved events feed several aggregates; materialising them once
+    # keeps the stock snapshot (an aggregate over all lines) from being
+    # derived once per branch.
+    events = resolve_scans(scan_log, ledger).withColumn("o", F.struct("ts", "scan_id")).checkpoint()
     clears = events.filter(F.col("action") == "clear").groupBy("cart_id").agg(F.max("o").alias("_clear"))
     live = (
         events.filter(
