@@ -156,11 +156,13 @@ INVOICE_TOTALS_SQL = """
 WITH g AS (
   SELECT invoice_no, CAST(sum(total_sales) AS DECIMAL(22,2)) AS total,
          CAST(sum(profit) AS DECIMAL(22,2)) AS profit, CAST(sum(qty_sold) AS BIGINT) AS units,
-         CAST(count(*) AS BIGINT) AS lines, arg_min(created_at, id) AS created_at,
-         arg_min(cashier_id, id) AS cashier_id
+         CAST(count(*) AS BIGINT) AS lines,
+         arg_min(struct_pack(c := created_at, k := cashier_id), id) AS f
   FROM invoice_lines GROUP BY invoice_no
 )
-SELECT g.*, coalesce(s.name, 'N/A') AS cashier FROM g LEFT JOIN staff s ON s.id = g.cashier_id
+SELECT g.invoice_no, g.total, g.profit, g.units, g.lines, g.f.c AS created_at, g.f.k AS cashier_id,
+       coalesce(s.name, 'N/A') AS cashier
+FROM g LEFT JOIN staff s ON s.id = g.f.k
 """
 
 PURCHASE_ORDER_TOTALS_SQL = """
