@@ -43,7 +43,14 @@ def run_invoices(spark: SparkSession, tables: StoreTables, root: str, files_per_
 
 
 def _snapshot(tables: StoreTables) -> DataFrame:
-    return ledger.inventory_ledger(tables.products, tables.receipt_lines, tables.invoice_lines)
+    """The stock snapshot scans resolve against, materialised once per run.
+
+    A stream-static join re-evaluates its static side in every micro-batch;
+    checkpointing the one-row-per-product lookup keeps the aggregate over all
+    lines from being recomputed per batch.
+    """
+    book = ledger.inventory_ledger(tables.products, tables.receipt_lines, tables.invoice_lines)
+    return book.select("barcode", "item_name", "selling_price", "unit_cost", "current_stock").checkpoint()
 
 
 def run_scans(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = 1) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings every stockflow job relies on: UTC business clocks, adaptive
 # execution (runtime broadcast of small join sides, partition coalescing and
-# skew-join splitting for the hot barcodes) and no web UI.
+# skew-join splitting for the hot barcodes), disk-backed stream state and no
+# web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,11 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stream state (stock per barcode, totals per invoice, open carts) lives in
+    # RocksDB on local disk with changelog checkpoints, not in executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -166,65 +166,70 @@ def fold_events(lines: dict, events: list) -> dict:
     return lines
 
 
-def _plain_event(row) -> tuple:
-    """An event row as JSON-ready Python values."""
-    def text(v):
-        return None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
-    ts_us, scan_id, action, key, barcode, q, price, cost, accepted = row
-    return (int(ts_us), int(scan_id), str(action), text(key), text(barcode), int(q),
-            text(price), text(cost), bool(accepted))
-
-
-def _emit(cart_id: str, lines: dict, status: str) -> pd.DataFrame:
-    rows = [
-        (cart_id, b, pos, int(q), p, c, status)
-        for pos, (b, q, p, c) in enumerate(lines.values(), start=1)
-    ] or [(cart_id, None, None, None, None, None, status)]
-    return pd.DataFrame(rows, columns=CART_OUTPUT.fieldNames())
+def _emit(rows: list, cart_id: str, lines: dict, status: str) -> None:
+    if not lines:
+        rows.append((cart_id, None, None, None, None, None, status))
+    for pos, (b, q, p, c) in enumerate(lines.values(), start=1):
+        rows.append((cart_id, b, pos, int(q), p, c, status))
 
 
 def cart_state_function(gap_ms: int):
-    """The per-cart fold for applyInPandasWithState.
-
-    Events at or below the watermark are final and folded into the stored
-    lines; later ones wait in the state, since a late event may still sort
-    before them. Each call emits the cart as it stands with every known event
-    applied; a cart idle for gap_ms past the watermark is emitted one last
-    time as expired and its state dropped.
+    """The fold of one bucket of carts for applyInPandasWithState.
+
+    Carts are grouped into hash buckets so the per-group cost of the Python
+    state API is paid per bucket, not per cart; the bucket's state maps each
+    open cart to its folded lines, its events still above the watermark and
+    its last event time. Events at or below the watermark are final and folded
+    into the lines; later ones wait, since a late event may still sort before
+    them. Each changed cart is emitted as it stands with every known event
+    applied. A cart idle for gap_ms past the watermark is emitted one last
+    time as expired and dropped from the state.
     """
     def fold(key, batches, state):
-        cart_id = key[0]
-        if state.exists:
-            lines_json, pending_json, last_ts = state.get
-            lines = {k: v for k, v in json.loads(lines_json)}
-            pending = [tuple(e) for e in json.loads(pending_json)]
-        else:
-            lines, pending, last_ts = {}, [], 0
-        if state.hasTimedOut:
-            state.remove()
-            yield _emit(cart_id, fold_events(lines, pending), "expired")
-            return
+        carts = json.loads(state.get[0]) if state.exists else {}
+        watermark_ms = state.getCurrentWatermarkMs()
+        watermark_us = watermark_ms * 1000
+        touched = set()
         for pdf in batches:
-            for row in pdf[CART_EVENT_COLUMNS].itertuples(index=False):
-                event = _plain_event(row)
-                pending.append(event)
-                last_ts = max(last_ts, event[0])
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        ready = [e for e in pending if e[0] <= watermark_us]
-        waiting = [e for e in pending if e[0] > watermark_us]
-        lines = fold_events(lines, ready)
-        state.update((json.dumps(list(lines.items())), json.dumps(waiting), last_ts))
-        state.setTimeoutTimestamp(max(last_ts // 1000 + gap_ms, state.getCurrentWatermarkMs() + 1))
-        view = fold_events({k: list(v) for k, v in lines.items()}, waiting)
-        yield _emit(cart_id, view, "open")
+            columns = [pdf[c].tolist() for c in ["cart_id"] + CART_EVENT_COLUMNS]
+            for cart_id, ts_us, scan_id, action, k, barcode, q, price, cost, accepted in zip(*columns):
+                cart = carts.setdefault(cart_id, {"lines": [], "pending": [], "last": 0})
+                cart["pending"].append((int(ts_us), int(scan_id), action, k, barcode, int(q), price, cost, bool(accepted)))
+                cart["last"] = max(cart["last"], int(ts_us))
+                touched.add(cart_id)
+        rows = []
+        for cart_id in list(carts):
+            cart = carts[cart_id]
+            lines = {k: v for k, v in cart["lines"]}
+            pending = [tuple(e) for e in cart["pending"]]
+            if cart["last"] // 1000 + gap_ms <= watermark_ms:
+                _emit(rows, cart_id, fold_events(lines, pending), "expired")
+                del carts[cart_id]
+                continue
+            if cart_id not in touched:
+                continue
+            ready = [e for e in pending if e[0] <= watermark_us]
+            waiting = [e for e in pending if e[0] > watermark_us]
+            lines = fold_events(lines, ready)
+            cart["lines"], cart["pending"] = list(lines.items()), waiting
+            _emit(rows, cart_id, fold_events({k: list(v) for k, v in lines.items()}, waiting), "open")
+        if carts:
+            state.update((json.dumps(carts), None, max(c["last"] for c in carts.values())))
+            next_expiry = min(c["last"] // 1000 for c in carts.values()) + gap_ms
+            state.setTimeoutTimestamp(max(next_expiry, watermark_ms + 1))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(rows, columns=CART_OUTPUT.fieldNames())
     return fold
 
 
-def cart_stream(scans: DataFrame, ledger: DataFrame, late: str = "30 minutes", gap_ms: int = 2 * 3600 * 1000) -> DataFrame:
+def cart_stream(scans: DataFrame, ledger: DataFrame, late: str = "30 minutes",
+                gap_ms: int = 2 * 3600 * 1000, buckets: int = 1024) -> DataFrame:
     """Current lines of every till cart, folded per cart with state kept across batches."""
     deduped = scans.withWatermark("ts", late).dropDuplicatesWithinWatermark(["scan_id"])
     events = lookup_scans(deduped, ledger).select(
         "cart_id", "ts",
+        F.pmod(F.xxhash64("cart_id"), F.lit(buckets)).alias("bucket"),
         F.unix_micros("ts").alias("ts_us"), "scan_id", "action",
         F.when(F.col("action") == "add", match_key("product_barcode")).otherwise(match_key("code")).alias("key"),
         F.col("product_barcode").alias("barcode"),
@@ -233,7 +238,7 @@ def cart_stream(scans: DataFrame, ledger: DataFrame, late: str = "30 minutes", g
         F.col("unit_cost").cast("string").alias("unit_cost"),
         (F.col("outcome") == "accepted").alias("accepted"),
     ).filter((F.col("action") == "clear") | F.col("key").isNotNull())
-    return events.groupBy("cart_id").applyInPandasWithState(
+    return events.groupBy("bucket").applyInPandasWithState(
         cart_state_function(gap_ms), CART_OUTPUT, CART_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
 

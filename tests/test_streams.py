@@ -117,3 +117,44 @@ def test_cart_stream_equals_batch_fold(spark):
     book = ledger.inventory_ledger(tables.products, tables.receipt_lines, tables.invoice_lines)
     batch = scans.build_carts(StoreTables(spark, source).scan_log, book)
     assert sorted(live.collect()) == sorted(batch.collect())
+
+
+class FakeState:
+    """A stand-in for Spark's group state, enough to drive the cart fold by hand."""
+
+    def __init__(self, watermark_ms: int):
+        self.value, self.watermark_ms, self.timeout = None, watermark_ms, None
+
+    exists = property(lambda self: self.value is not None)
+    hasTimedOut = False
+    get = property(lambda self: self.value)
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+
+def test_idle_carts_expire_and_late_events_wait():
+    import pandas as pd
+    fold = views.cart_state_function(gap_ms=60_000)
+    # Made-up events: cart a scans twice, the second scan arriving before the first in the batch.
+    events = pd.DataFrame({
+        "cart_id": ["a", "a"], "ts_us": [2_000_000, 1_000_000], "scan_id": [2, 1], "action": ["set_qty", "add"],
+        "key": ["k1", "k1"], "barcode": [None, "K1"], "q": [5, 2], "selling_price": [None, "1.00"],
+        "unit_cost": [None, "0.50"], "accepted": [False, True],
+    })
+    state = FakeState(watermark_ms=0)
+    (out,) = list(fold((0,), iter([events]), state))
+    assert out[["cart_id", "barcode", "qty", "status"]].values.tolist() == [["a", "K1", 5, "open"]]
+    state.watermark_ms = 10_000_000
+    (out,) = list(fold((0,), iter([]), state))
+    assert out[["cart_id", "barcode", "qty", "status"]].values.tolist() == [["a", "K1", 5, "expired"]]
+    assert not state.exists
