@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.numbers import leading_decimal, leading_int, margin_pct, to_money
 from stockflow.functions.text import group_label, match_key, strip_form
+from stockflow.operators.common import rank_rows
 from stockflow.operators.ledger import INVENTORY_LEDGER_SQL, is_active
 from stockflow.operators.sequencing import number_within
 from stockflow.sources.schemas import ROLES
@@ -21,13 +22,17 @@ def item_margins(products: DataFrame) -> DataFrame:
 
 
 def active_categories(products: DataFrame) -> DataFrame:
-    """Distinct categories of active products, grouped under the text key, in key order."""
+    """Distinct categories of active products, grouped under the text key, in key order.
+
+    The numbering runs over the category groups, a set bounded by the
+    catalogue's vocabulary rather than by its rows.
+    """
     groups = (
         products.filter(is_active(products))
         .groupBy(match_key("category").alias("key"))
         .agg(group_label("category").alias("category"))
     )
-    ranked = number_within(groups, [], [F.asc_nulls_first("key")], "position")
+    ranked = rank_rows(groups, [F.asc_nulls_first("key")], "position")
     return ranked.select("category", F.col("position").cast("int").alias("position"))
 
 

@@ -23,6 +23,7 @@ SEARCH_TEXT = "ca"
 LEDGER_CATEGORY = "Beverages"
 LEDGER_STATUS = "low"
 ROW_SEARCH_TEXT = "wa"
+DEAD_STOCK_DAYS = 30
 
 # Values substituted into the reference SQL of the parameterised queries.
 SQL_PARAMS = {
@@ -31,4 +32,5 @@ SQL_PARAMS = {
     "end": END.isoformat(),
     "days": TREND_DAYS,
     "k": TOP_K,
+    "dead_days": DEAD_STOCK_DAYS,
 }

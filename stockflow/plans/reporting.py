@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import dashboard, ledger, reports
+from stockflow.operators import dashboard, ledger, reports, stock_review
 from stockflow.plans import params
 from stockflow.session import work_root
 from stockflow.sources.published import publish, read_current
@@ -122,3 +122,12 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         reports.daily_sales(lines, params.START, params.END),
         reports.category_performance(lines, params.START, params.END),
     )
+
+
+def stock_value_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_review.stock_value_by_category(_ledger(StoreTables(spark, tables_dir)))
+
+
+def dead_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = StoreTables(spark, tables_dir)
+    return stock_review.dead_stock(_ledger(tables), tables.invoice_lines, params.AS_OF, params.DEAD_STOCK_DAYS)

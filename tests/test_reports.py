@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stockflow.operators import catalog, dashboard, documents, intake, ledger, maintenance, reports, scans
+from stockflow.operators import stock_review
 from stockflow.plans import catalogue, exports, intake as intake_jobs, maintenance as maintenance_jobs
 from stockflow.plans import params, reporting, tills
 from tests.compare import assert_same, data_dir, duck
@@ -58,6 +59,8 @@ CASES = {
     "admit_scans": (tills.admit_scans, scans.admit_scans_sql(LEDGER)),
     "lookup_barcodes": (tills.lookup_barcodes, scans.lookup_barcodes_sql(LEDGER)),
     "load_table": (exports.load_products, "SELECT * FROM products"),
+    "stock_value_by_category": (reporting.stock_value_by_category, stock_review.STOCK_VALUE_BY_CATEGORY_SQL),
+    "dead_stock": (reporting.dead_stock, fmt(stock_review.DEAD_STOCK_SQL)),
 }
 
 

@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -143,7 +144,6 @@ class FakeState:
 
 
 def test_idle_carts_expire_and_late_events_wait():
-    import pandas as pd
     fold = views.cart_state_function(gap_ms=60_000)
     # Made-up events: cart a scans twice, the second scan arriving before the first in the batch.
     events = pd.DataFrame({
