@@ -66,11 +66,18 @@ def void_decisions(void_requests: DataFrame, staff: DataFrame, invoice_lines: Da
     minimum, not a window.
     """
     checked = authorize(void_requests, staff)
-    targets = (
-        invoice_lines.select(F.lit("sale").alias("_t"), F.col("id").alias("_id"))
-        .unionByName(receipt_lines.select(F.lit("receipt").alias("_t"), F.col("id").alias("_id")))
-    )
     allowed = checked.filter("allowed")
+
+    def found(lines: DataFrame, target: str) -> DataFrame:
+        # The requested ids are the small side of the semi join: adaptive
+        # execution can broadcast them and stream the line table's id column
+        # past them instead of shuffling it.
+        wanted = allowed.filter(F.col("target") == target).select(F.col("line_id").alias("id")).distinct()
+        return lines.select("id").join(wanted, "id", "left_semi").select(
+            F.lit(target).alias("_t"), F.col("id").alias("_id")
+        )
+
+    targets = found(invoice_lines, "sale").unionByName(found(receipt_lines, "receipt"))
     existing = allowed.join(
         targets, (F.col("target") == F.col("_t")) & (F.col("line_id") == F.col("_id")), "left_semi"
     )
