@@ -15,6 +15,7 @@ from stockflow.functions.text import SCAN_WHITESPACE, match_key
 from stockflow.operators.catalog import TEXT_FIELDS, clean_items
 from stockflow.operators.ledger import inventory_ledger, is_active, stock_movements
 from stockflow.operators.sequencing import assign_ids
+from stockflow.session import materialize
 from stockflow.sources.schemas import SETTING_KEYS
 
 ITEM_FIELDS = TEXT_FIELDS + ["unit_cost", "selling_price", "reorder_level"]
@@ -179,18 +180,18 @@ def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: Data
         .when(~F.col("action").isin("add", "update", "deactivate"), F.lit("unknown_action"))
     )
     changes = cleaned.withColumn("static_reason", static).drop("_ok_seq", "_known")
-    changes = changes.checkpoint()
+    changes = materialize(changes)
 
     # New products get ids in seq order, whether or not their add succeeds;
     # refused adds simply never appear, as an auto-increment skips values.
     adds = assign_ids(products, changes.filter(F.col("action") == "add").select("seq"), [F.col("seq")], "new_id")
-    changes = changes.join(adds, "seq", "left").withColumn(
+    changes = materialize(changes.join(adds, "seq", "left").withColumn(
         "product", F.when(F.col("action") == "add", F.col("new_id")).otherwise(F.col("id"))
-    ).checkpoint()
+    ))
 
-    claims = changes.filter(F.col("action").isin("add", "update") & F.col("static_reason").isNull()).select(
+    claims = materialize(changes.filter(F.col("action").isin("add", "update") & F.col("static_reason").isNull()).select(
         "seq", "product", match_key("barcode").alias("key")
-    ).checkpoint()
+    ))
     initial = products.select(
         F.col("id").alias("product"), match_key("barcode").alias("key"), F.lit(None).cast("long").alias("seq")
     )
@@ -212,9 +213,9 @@ def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: Data
             )
             .select("seq").distinct().withColumn("_blocked", F.lit(True))
         )
-        new_ok = claims.select("seq").join(blocked, "seq", "left").select(
+        new_ok = materialize(claims.select("seq").join(blocked, "seq", "left").select(
             "seq", F.col("_blocked").isNull().alias("ok")
-        ).checkpoint()
+        ))
         moved = new_ok.join(ok.withColumnRenamed("ok", "_was"), "seq").filter(F.col("ok") != F.col("_was")).count()
         ok = new_ok
         if moved == 0:
@@ -222,10 +223,10 @@ def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: Data
     else:
         raise RuntimeError("item change outcomes did not settle; the dependency chain exceeds max_rounds")
 
-    outcome = changes.join(ok, "seq", "left").withColumn(
+    outcome = materialize(changes.join(ok, "seq", "left").withColumn(
         "reason",
         F.coalesce(F.col("static_reason"), F.when(F.col("ok") == F.lit(False), F.lit("duplicate_barcode"))),
-    ).checkpoint()
+    ))
     refused = outcome.filter(F.col("reason").isNotNull()).select("seq", "action", "id", "reason")
     done = outcome.filter(F.col("reason").isNull())
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.numbers import scan_quantity
 from stockflow.functions.text import match_key, strip_scan
 from stockflow.operators.common import count_sum, money_sum
+from stockflow.session import materialize
 from stockflow.sources.schemas import MONEY, MONEY_SUM
 
 
@@ -106,7 +107,7 @@ def build_carts(scan_log: DataFrame, ledger: DataFrame) -> DataFrame:
     # The resolved events feed several aggregates; materialising them once
     # keeps the stock snapshot (an aggregate over all lines) from being
     # derived once per branch.
-    events = resolve_scans(scan_log, ledger).withColumn("o", F.struct("ts", "scan_id")).checkpoint()
+    events = materialize(resolve_scans(scan_log, ledger).withColumn("o", F.struct("ts", "scan_id")))
     clears = events.filter(F.col("action") == "clear").groupBy("cart_id").agg(F.max("o").alias("_clear"))
     live = (
         events.filter(

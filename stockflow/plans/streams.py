@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import ledger
 from stockflow.plans.intake import RECEIPT_POSTED, post_receipt_batch
-from stockflow.session import work_root
+from stockflow.session import materialize, work_root
 from stockflow.sources.published import read_batches
 from stockflow.sources.tables import StoreTables
 from stockflow.streaming import views
@@ -50,7 +50,7 @@ def _snapshot(tables: StoreTables) -> DataFrame:
     lines from being recomputed per batch.
     """
     book = ledger.inventory_ledger(tables.products, tables.receipt_lines, tables.invoice_lines)
-    return book.select("barcode", "item_name", "selling_price", "unit_cost", "current_stock").checkpoint()
+    return materialize(book.select("barcode", "item_name", "selling_price", "unit_cost", "current_stock"))
 
 
 def run_scans(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = 1) -> DataFrame:

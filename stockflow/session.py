@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every stockflow job relies on: UTC business clocks, adaptive
 # execution (runtime broadcast of small join sides, partition coalescing and
@@ -57,18 +58,34 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in spark.checkpoint.dir."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names in spark.checkpoint.dir.
+
+    When the setting is missing, a local-mode session (a test, a laptop)
+    gets a fresh temporary folder; a cluster session raises instead, since
+    only a folder every executor can reach will do there.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables, "
-            "checkpoints or stream state need a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables, "
+                "checkpoints or stream state need a folder every executor can reach"
+            )
+        value = tempfile.mkdtemp(prefix="stockflow-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(value)
     return str(value).rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint df reliably into the shared checkpoint folder and cut its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/stockflow/{job}/{uuid.uuid4().hex}"
