@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.numbers import count_text, money_text
 from stockflow.functions.text import html_escape, strip_form
 from stockflow.operators.documents import staff_names, store_profile
+from stockflow.operators.sequencing import number_within
 
 
 def display_text(c: str) -> Column:
@@ -41,47 +42,67 @@ def write_report(report: DataFrame, folder: str) -> dict[str, str]:
 
 def render_slips(invoice_lines: DataFrame, staff: DataFrame, settings: DataFrame,
                  as_of: dt.date, symbol: str = "₱") -> DataFrame:
-    """One printable text slip per invoice number.
-
-    Header: store name ('My Store' if unset or empty), invoice number, the
-    first line's posting time and its cashier ('N/A' if none). Then each line
-    in id order as name and 'qty x price   amount', the unit count, the total,
-    and a footer with the year of as_of. Lines are gathered per invoice only,
-    which a till bounds to a basket.
+    """Printable slips, one row per printed line: (invoice_no, line_no, text).
+
+    A slip is its rows in line_no order. Header: store name ('My Store' if
+    unset or empty), invoice number, the first line's posting time and its
+    cashier ('N/A' if none). Then, per sale line in id order, its name and
+    'qty x price  amount'. Footer: unit count, total, a thank-you and the
+    year of as_of with the store name.
+
+    No invoice is gathered into one value: header and footer come from
+    per-invoice aggregates, item rows from the lines numbered within their
+    invoice, so an invoice number reused across many documents is spread over
+    many tasks like any other group.
     """
     store = store_profile(settings).first()["store_name"]
 
     def money(c: Column) -> Column:
         return money_text(c, symbol)
 
-    line_text = F.concat(
-        F.coalesce(F.col("item_name"), F.lit("")), F.lit("\n  "),
-        F.col("qty_sold").cast("string"), F.lit(" x "), money(F.col("selling_price")),
-        F.lit("  "), money(F.col("total_sales")),
-    )
     per_invoice = invoice_lines.groupBy("invoice_no").agg(
-        F.array_sort(F.collect_list(F.struct("id", line_text.alias("text")))).alias("_lines"),
         F.min_by("created_at", "id").alias("_created_at"),
-        F.min_by("cashier_id", "id").alias("_first_cashier"),
-        F.sum("qty_sold").cast("long").alias("units"),
-        F.sum("total_sales").cast("decimal(22,2)").alias("total"),
+        F.min_by("cashier_id", "id").alias("_cashier_id"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.col("qty_sold").cast("long")).alias("_units"),
+        F.sum("total_sales").cast("decimal(22,2)").alias("_total"),
     )
-    named = per_invoice.join(
-        staff_names(staff, "_cashier_id", "_cashier"), F.col("_first_cashier") == F.col("_cashier_id"), "left"
-    )
-    slip = F.concat_ws(
-        "\n",
+    named = per_invoice.join(staff_names(staff, "_sid", "_cashier"), F.col("_cashier_id") == F.col("_sid"), "left")
+    header = [
         F.lit(store),
         F.concat(F.lit("Invoice: "), F.col("invoice_no")),
         F.concat(F.lit("Date: "), F.date_format("_created_at", "MMM dd, yyyy HH:mm")),
         F.concat(F.lit("Cashier: "), F.coalesce(F.col("_cashier"), F.lit("N/A"))),
-        F.array_join(F.transform("_lines", lambda x: x["text"]), "\n"),
-        F.concat(F.lit("Items: "), F.col("units").cast("string")),
-        F.concat(F.lit("TOTAL "), money(F.col("total"))),
+    ]
+    footer = [
+        F.concat(F.lit("Items: "), F.coalesce(F.col("_units"), F.lit(0)).cast("string")),
+        F.concat(F.lit("TOTAL "), money(F.col("_total"))),
         F.lit("Thank you for your purchase!"),
         F.lit(f"{as_of.year} {store}"),
+    ]
+    head = named.select(
+        "invoice_no",
+        F.posexplode(F.array(*header)).alias("_i", "text"),
+    ).select("invoice_no", (F.col("_i") + 1).cast("long").alias("line_no"), "text")
+    foot = named.select(
+        "invoice_no", "_lines",
+        F.posexplode(F.array(*footer)).alias("_i", "text"),
+    ).select(
+        "invoice_no", (F.lit(len(header) + 1) + 2 * F.col("_lines") + F.col("_i")).cast("long").alias("line_no"), "text"
+    )
+    numbered = number_within(
+        invoice_lines.select("id", "invoice_no", "item_name", "qty_sold", "selling_price", "total_sales"),
+        ["invoice_no"], [F.col("id")], "_p",
     )
-    return named.select("invoice_no", "units", "total", slip.alias("slip"))
+    items = numbered.select(
+        "invoice_no", "_p",
+        F.posexplode(F.array(
+            F.coalesce(F.col("item_name"), F.lit("")),
+            F.concat(F.lit("  "), F.col("qty_sold").cast("string"), F.lit(" x "), money(F.col("selling_price")),
+                     F.lit("  "), money(F.col("total_sales"))),
+        )).alias("_i", "text"),
+    ).select("invoice_no", (F.lit(len(header) - 1) + 2 * F.col("_p") + F.col("_i")).cast("long").alias("line_no"), "text")
+    return head.unionByName(items).unionByName(foot)
 
 
 EXPORT_REPORT_SQL_TEMPLATE = r"""

@@ -8,13 +8,13 @@ location, never over its own input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import SCAN_WHITESPACE, match_key
 from stockflow.operators.catalog import TEXT_FIELDS, clean_items
 from stockflow.operators.ledger import inventory_ledger, is_active, stock_movements
-from stockflow.operators.sequencing import assign_ids
+from stockflow.operators.sequencing import assign_ids, number_within
 from stockflow.session import materialize
 from stockflow.sources.schemas import SETTING_KEYS
 
@@ -146,6 +146,24 @@ def _changed(new: list[Column], old: list[Column]) -> Column:
     return out
 
 
+def _holding_intervals(held: DataFrame) -> DataFrame:
+    """[from, until) seq intervals in which each product holds a barcode key.
+
+    Claims are numbered per product without a window, and each is paired with
+    the product's next claim by an equi-join on (product, number + 1).
+    """
+    numbered = number_within(held, ["product"], [F.asc_nulls_first("seq")], "_n")
+    following = numbered.select(
+        F.col("product").alias("_np"), (F.col("_n") - 1).alias("_nn"), F.col("seq").alias("_until")
+    )
+    return numbered.join(
+        following, (F.col("product") == F.col("_np")) & (F.col("_n") == F.col("_nn")), "left"
+    ).select(
+        F.col("product").alias("_holder"), F.col("key").alias("_hkey"),
+        F.coalesce(F.col("seq"), F.lit(-(1 << 62))).alias("_from"), "_until",
+    )
+
+
 def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: DataFrame,
                        max_rounds: int = 64) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply the item change log in seq order.
@@ -199,11 +217,7 @@ def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: Data
     ok = claims.select("seq").withColumn("ok", F.lit(True))
     for _ in range(max_rounds):
         held = initial.unionByName(claims.join(ok.filter("ok"), "seq", "left_semi"))
-        w = Window.partitionBy("product").orderBy(F.asc_nulls_first("seq"))
-        intervals = held.withColumn("_until", F.lead("seq").over(w)).select(
-            F.col("product").alias("_holder"), F.col("key").alias("_hkey"),
-            F.coalesce(F.col("seq"), F.lit(-(1 << 62))).alias("_from"), "_until",
-        )
+        intervals = _holding_intervals(held)
         blocked = (
             claims.join(intervals, F.col("key") == F.col("_hkey"), "inner")
             .filter(
@@ -233,9 +247,17 @@ def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: Data
     # Successful updates: the last one sets the fields; updated_at moves to the
     # latest update that changed a value relative to the state before it.
     base = products.select("id", *[F.col(c).alias(f"_o_{c}") for c in ITEM_FIELDS])
-    updates = done.filter(F.col("action") == "update").join(base, "id", "inner")
-    wu = Window.partitionBy("id").orderBy("seq")
-    prev = [F.coalesce(F.lag(F.struct(*ITEM_FIELDS)).over(wu)[c], F.col(f"_o_{c}")) for c in ITEM_FIELDS]
+    updates = number_within(
+        done.filter(F.col("action") == "update").select("id", "seq", "changed_at", *ITEM_FIELDS),
+        ["id"], [F.col("seq")], "_n",
+    )
+    before = updates.select(
+        F.col("id").alias("_pid"), (F.col("_n") + 1).alias("_pn"), F.struct(*ITEM_FIELDS).alias("_prev")
+    )
+    updates = updates.join(
+        before, (F.col("id") == F.col("_pid")) & (F.col("_n") == F.col("_pn")), "left"
+    ).join(base, "id", "inner")
+    prev = [F.when(F.col("_pid").isNotNull(), F.col(f"_prev.{c}")).otherwise(F.col(f"_o_{c}")) for c in ITEM_FIELDS]
     updates = updates.withColumn("_differs", _changed([F.col(c) for c in ITEM_FIELDS], prev))
     last = updates.groupBy("id").agg(
         F.max_by(F.struct(*ITEM_FIELDS), "seq").alias("_new"),
@@ -308,12 +330,21 @@ def apply_staff_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
     holders = staff.groupBy(F.lower("username").alias("_ukey")).agg(
         F.min("id").alias("_hmin"), F.max("id").alias("_hmax")
     )
-    w = Window.partitionBy(key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    batch = changes.withColumn("_pmin", F.min("id").over(w)).withColumn("_pmax", F.max("id").over(w))
-    batch = batch.join(holders, key == F.col("_ukey"), "left")
+    # An earlier batch row for another id: per username, the first row's id and,
+    # among rows for other ids, the first seq; both are grouped minimums.
+    keyed = changes.withColumn("_bkey", key)
+    first = keyed.groupBy("_bkey").agg(F.min_by("id", "seq").alias("_fid"), F.min("seq").alias("_fseq"))
+    other = (
+        keyed.join(first, "_bkey").filter(~F.col("id").eqNullSafe(F.col("_fid")))
+        .groupBy("_bkey").agg(F.min("seq").alias("_oseq"))
+    )
+    batch = keyed.join(first, "_bkey", "left").join(other, "_bkey", "left").join(
+        holders, F.col("_bkey") == F.col("_ukey"), "left"
+    )
+    earlier_other = F.when(F.col("id").eqNullSafe(F.col("_fid")), F.col("_oseq")).otherwise(F.col("_fseq"))
     clash = (
         (F.col("_hmin").isNotNull() & ((F.col("_hmin") != F.col("id")) | (F.col("_hmax") != F.col("id"))))
-        | (F.col("_pmin").isNotNull() & ((F.col("_pmin") != F.col("id")) | (F.col("_pmax") != F.col("id"))))
+        | (earlier_other.isNotNull() & (earlier_other < F.col("seq")))
     )
     accepted = batch.filter(~clash)
     last = accepted.groupBy("id").agg(F.max_by(F.struct("action", "name", "username", "role"), "seq").alias("c")).select(

@@ -144,3 +144,17 @@ def test_adding_the_barcode_of_an_inactive_item_is_refused(spark):
     nxt, refused, _ = maintenance.apply_item_changes(changes, p, staff)
     assert nxt.count() == 1
     assert [r.reason for r in refused.collect()] == ["duplicate_barcode"]
+
+
+def test_staff_username_clashes_are_refused_without_trace(spark):
+    staff = spark.createDataFrame([(1, "Ann", "ann", "admin", True, None, None), (2, "Bob", "bob", "staff", None, None, None)],
+                                  STAFF)
+    # Made-up batch: a harmless edit, a clash with another member, a clash with an earlier batch row.
+    batch = spark.createDataFrame([
+        (1, "edit", 1, "ANN", "ann", "cashier"), (2, "edit", 2, "Bob", "Ann", "staff"),
+        (3, "add", 12, "Zed", "zed", "cashier"), (5, "add", 10, "New", "new", "staff"),
+        (6, "add", 11, "New2", "NEW", "staff"), (7, "edit", 1, "Ann", "zed", "admin"),
+    ], "seq long, action string, id long, name string, username string, role string")
+    out = {r.id: (r.name, r.username, r.role, r.is_active) for r in maintenance.apply_staff_changes(staff, batch).collect()}
+    assert out == {1: ("ANN", "ann", "cashier", True), 2: ("Bob", "bob", "staff", None),
+                   10: ("New", "new", "staff", True), 12: ("Zed", "zed", "cashier", True)}
