@@ -165,7 +165,7 @@ def _holding_intervals(held: DataFrame) -> DataFrame:
 
 
 def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: DataFrame,
-                       max_rounds: int = 64) -> tuple[DataFrame, DataFrame, DataFrame]:
+                       max_passes: int = 64) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply the item change log in seq order.
 
     Returns (next products, refusal log (seq, action, id, reason), barcode
@@ -215,7 +215,7 @@ def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: Data
     )
 
     ok = claims.select("seq").withColumn("ok", F.lit(True))
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         held = initial.unionByName(claims.join(ok.filter("ok"), "seq", "left_semi"))
         intervals = _holding_intervals(held)
         blocked = (
@@ -235,7 +235,7 @@ def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: Data
         if moved == 0:
             break
     else:
-        raise RuntimeError("item change outcomes did not settle; the dependency chain exceeds max_rounds")
+        raise RuntimeError("item change outcomes did not settle; the dependency chain exceeds max_passes")
 
     outcome = materialize(changes.join(ok, "seq", "left").withColumn(
         "reason",
@@ -295,7 +295,7 @@ def cascade_barcodes(facts: DataFrame, renames: DataFrame) -> DataFrame:
     """Carry changed barcodes into a fact table; other columns stay as they are.
 
     Lines match the old barcode under the shared key, as the catalogue
-    reference does. Only renamed products' lines change.
+    link from a line to the catalogue does. Only renamed products' lines change.
     """
     joined = facts.join(renames, match_key("barcode") == F.col("old_key"), "left")
     return joined.withColumn("barcode", F.coalesce(F.col("new_barcode"), F.col("barcode"))).select(*facts.columns)
