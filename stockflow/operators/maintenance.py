@@ -294,8 +294,8 @@ def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: Data
 def cascade_barcodes(facts: DataFrame, renames: DataFrame) -> DataFrame:
     """Carry changed barcodes into a fact table; other columns stay as they are.
 
-    Lines match the old barcode under the shared key, as the catalogue
-    link from a line to the catalogue does. Only renamed products' lines change.
+    Lines match the old barcode under the shared key, as every link from a
+    line to the catalogue does. Only renamed products' lines change.
     """
     joined = facts.join(renames, match_key("barcode") == F.col("old_key"), "left")
     return joined.withColumn("barcode", F.coalesce(F.col("new_barcode"), F.col("barcode"))).select(*facts.columns)
