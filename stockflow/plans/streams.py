@@ -8,11 +8,14 @@ double anything), then returns the view it maintains.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stockflow.operators import ledger
-from stockflow.plans.intake import RECEIPT_POSTED, post_receipt_batch
+from stockflow.operators import intake, ledger
+from stockflow.operators.sequencing import max_id, prefix_counts
+from stockflow.plans.intake import RECEIPT_POSTED
 from stockflow.session import materialize, work_root
-from stockflow.sources.published import read_batches
+from stockflow.sources.published import append_batch, is_committed, latest_batch, read_batches
 from stockflow.sources.tables import StoreTables
 from stockflow.streaming import views
 from stockflow.streaming.io import change_log_sink, change_schema, drain, stream_table
@@ -65,14 +68,49 @@ def run_carts(spark: SparkSession, tables: StoreTables, root: str, files_per_bat
     drain(views.cart_stream(scans, _snapshot(tables)), change_log_sink(f"{root}/carts"), f"{root}/carts/_checkpoint")
 
 
+COUNTERS = T.StructType([T.StructField("_prefix", T.StringType()), T.StructField("_used", T.LongType())])
+HIGH_WATER = T.StructType([T.StructField("high_water", T.LongType())])
+
+
+def _intake_counters(spark: SparkSession, target: str, receipt_lines: DataFrame) -> tuple[DataFrame, int]:
+    """Lines per number prefix and the id high-water mark as of the last committed batch.
+
+    Before the first batch they are derived once from receipt_lines; after it,
+    each batch commits the next counters with its lines, so no batch rescans
+    the line table.
+    """
+    used = latest_batch(spark, target, "counters", COUNTERS)
+    high = latest_batch(spark, target, "high_water", HIGH_WATER)
+    if used is None or high is None:
+        return prefix_counts(receipt_lines, "reference_no"), max_id(receipt_lines).first()["high_water"]
+    return used, high.first()["high_water"]
+
+
 def run_intake(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = 1) -> None:
+    """Continuous intake: copies of a payload are dropped by stream state keyed on
+    payload_id, and each micro-batch commits its lines, quarantine rows and the
+    next counters together, once per batch id."""
     payloads = stream_table(spark, "receipt_payloads", tables.path("receipt_payloads"), files_per_batch)
+    payloads = payloads.dropDuplicates(["payload_id"])
     products, receipt_lines = tables.products, tables.receipt_lines
+    target = f"{root}/intake"
 
     def post(batch: DataFrame, batch_id: int) -> None:
-        post_receipt_batch(spark, batch, products, receipt_lines, f"{root}/intake", batch=f"{batch_id:012d}")
-
-    drain(payloads, post, f"{root}/intake/_checkpoint", output_mode="append")
+        name = f"{batch_id:012d}"
+        if is_committed(spark, target, name):
+            return
+        used, high = _intake_counters(spark, target, receipt_lines)
+        posted, refused = intake.ingest_receipt_payloads(batch, products, receipt_lines, used=used, high_water=high)
+        posted = materialize(posted)
+        next_used = (
+            used.unionByName(prefix_counts(posted, "reference_no"))
+            .groupBy("_prefix").agg(F.sum("_used").cast("long").alias("_used"))
+        )
+        next_high = posted.agg(F.greatest(F.coalesce(F.max("id"), F.lit(high)), F.lit(high)).cast("long").alias("high_water"))
+        append_batch({"posted": posted, "quarantine": refused, "counters": next_used, "high_water": next_high},
+                     target, batch=name)
+
+    drain(payloads, post, f"{target}/_checkpoint", output_mode="append")
 
 
 def _repeat(run, spark: SparkSession, tables: StoreTables, root: str) -> None:

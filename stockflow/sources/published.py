@@ -125,3 +125,11 @@ def read_batches(spark: SparkSession, root: str, part: str, schema: T.StructType
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def latest_batch(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame | None:
+    """Rows of one table in the newest committed batch under root, or None before the first."""
+    paths = committed_paths(spark, root, part)
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(paths[-1])
