@@ -80,7 +80,6 @@ def append_batch(frames: dict[str, DataFrame], root: str, batch: str | None = No
     """
     root = root.rstrip("/")
     now = dt.datetime.now(dt.timezone.utc)
-    frames = {k: v for k, v in frames.items()}
     spark = next(iter(frames.values())).sparkSession if frames else None
     if batch is not None and spark is not None and is_committed(spark, root, batch):
         return batch

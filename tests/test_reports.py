@@ -55,6 +55,9 @@ CASES = {
     "attach_settings": (catalogue.attach_settings, documents.ATTACH_SETTINGS_SQL),
     "invoice_number_audit": (catalogue.invoice_number_audit, documents.INVOICE_NUMBER_AUDIT_SQL),
     "enrich_receipt_lines": (intake_jobs.enrich_receipt_lines, intake.ENRICH_RECEIPT_LINES_SQL),
+    "ingest_receipt_payloads": (intake_jobs.ingest_receipt_payloads, intake.INGEST_RECEIPT_PAYLOADS_SQL),
+    "assign_reference_numbers": (intake_jobs.assign_reference_numbers, intake.ASSIGN_REFERENCE_NUMBERS_SQL),
+    "post_sale_forms": (intake_jobs.post_sale_forms, intake.POST_SALE_FORMS_SQL),
     "void_lines_restock": (maintenance_jobs.void_lines_restock, maintenance.VOID_LINES_RESTOCK_SQL),
     "admit_scans": (tills.admit_scans, scans.admit_scans_sql(LEDGER)),
     "lookup_barcodes": (tills.lookup_barcodes, scans.lookup_barcodes_sql(LEDGER)),
