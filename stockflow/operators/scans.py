@@ -207,3 +207,63 @@ def lookup_barcodes_sql(ledger_sql: str) -> str:
 SELECT c.code, l.lkey IS NOT NULL AS found, l.barcode, l.item_name, l.selling_price, l.unit_cost, l.current_stock
 FROM c LEFT JOIN lookup l ON l.lkey = lower(rtrim(c.code))
 """
+
+
+def build_carts_sql(ledger_sql: str) -> str:
+    """DuckDB statement of the cart fold, for cross-checks."""
+    return _scan_sql(ledger_sql) + r""", s AS (
+  SELECT DISTINCT scan_id, ts, cart_id, barcode, action, qty FROM scan_log
+), e AS (
+  SELECT s.scan_id, s.ts, s.cart_id, s.action,
+         trim(s.barcode, ' ' || chr(9) || chr(13) || chr(10)) AS code,
+         TRY_CAST(nullif(regexp_extract(s.qty, '^[ \t\n\r\x0b\x0c]*([+-]?[0-9]+)', 1), '') AS INTEGER) AS lead
+  FROM s
+), r AS (
+  SELECT e.*, l.lkey, l.barcode AS product_barcode, l.selling_price, l.unit_cost, l.current_stock,
+         CASE WHEN e.lead IS NULL OR e.lead = 0 THEN 1 ELSE e.lead END AS q
+  FROM e LEFT JOIN lookup l ON l.lkey = lower(rtrim(e.code))
+), clears AS (
+  SELECT cart_id, max((ts, scan_id)) AS o FROM r WHERE action = 'clear' GROUP BY cart_id
+), live AS (
+  SELECT r.*, (r.ts, r.scan_id) AS o,
+         CASE WHEN r.action = 'add' THEN lower(rtrim(r.product_barcode)) ELSE lower(rtrim(r.code)) END AS key
+  FROM r LEFT JOIN clears c ON c.cart_id = r.cart_id
+  WHERE (c.o IS NULL OR (r.ts, r.scan_id) > c.o)
+    AND ((r.action = 'add' AND r.code IS NOT NULL AND length(r.code) >= 4 AND r.lkey IS NOT NULL AND r.current_stock > 0)
+         OR (r.action IN ('set_qty', 'remove') AND r.code IS NOT NULL))
+), removes AS (
+  SELECT cart_id, key, max(o) AS o FROM live WHERE action = 'remove' GROUP BY cart_id, key
+), epoch AS (
+  SELECT v.* FROM live v LEFT JOIN removes m ON m.cart_id = v.cart_id AND m.key = v.key
+  WHERE v.action <> 'remove' AND (m.o IS NULL OR v.o > m.o)
+), created AS (
+  SELECT cart_id, key, min(o) AS o, arg_min(product_barcode, o) AS barcode,
+         arg_min(selling_price, o) AS selling_price, arg_min(unit_cost, o) AS unit_cost
+  FROM epoch WHERE action = 'add' GROUP BY cart_id, key
+), sets AS (
+  SELECT p.cart_id, p.key, max(p.o) AS o, arg_max(p.q, p.o) AS q
+  FROM epoch p JOIN created c ON c.cart_id = p.cart_id AND c.key = p.key
+  WHERE p.action = 'set_qty' AND p.o > c.o GROUP BY p.cart_id, p.key
+), qty AS (
+  SELECT c.cart_id, c.key, c.o, c.barcode, c.selling_price, c.unit_cost,
+         coalesce(any_value(t.q), 0) + sum(CASE WHEN t.o IS NULL OR p.o > t.o THEN p.q ELSE 0 END) AS qty
+  FROM created c JOIN epoch p ON p.cart_id = c.cart_id AND p.key = c.key AND p.action = 'add' AND p.o >= c.o
+  LEFT JOIN sets t ON t.cart_id = c.cart_id AND t.key = c.key
+  GROUP BY c.cart_id, c.key, c.o, c.barcode, c.selling_price, c.unit_cost
+)
+SELECT cart_id, barcode, CAST(row_number() OVER (PARTITION BY cart_id ORDER BY o) AS INTEGER) AS position,
+       CAST(qty AS INTEGER) AS qty, CAST(selling_price AS DECIMAL(12,2)) AS selling_price,
+       CAST(unit_cost AS DECIMAL(12,2)) AS unit_cost
+FROM qty
+"""
+
+
+def cart_totals_sql(ledger_sql: str) -> str:
+    return f"""
+WITH lines AS ({build_carts_sql(ledger_sql)})
+SELECT cart_id, CAST(sum(qty * selling_price) AS DECIMAL(22,2)) AS subtotal,
+       CAST(sum(qty * (selling_price - unit_cost)) AS DECIMAL(22,2)) AS profit,
+       CAST(sum(qty) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(qty * selling_price) AS DECIMAL(22,2)) AS total
+FROM lines GROUP BY cart_id
+"""

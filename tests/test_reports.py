@@ -61,6 +61,8 @@ CASES = {
     "void_lines_restock": (maintenance_jobs.void_lines_restock, maintenance.VOID_LINES_RESTOCK_SQL),
     "admit_scans": (tills.admit_scans, scans.admit_scans_sql(LEDGER)),
     "lookup_barcodes": (tills.lookup_barcodes, scans.lookup_barcodes_sql(LEDGER)),
+    "build_carts": (tills.build_carts, scans.build_carts_sql(LEDGER)),
+    "cart_totals": (tills.cart_totals, scans.cart_totals_sql(LEDGER)),
     "load_table": (exports.load_products, "SELECT * FROM products"),
     "stock_value_by_category": (reporting.stock_value_by_category, stock_review.STOCK_VALUE_BY_CATEGORY_SQL),
     "dead_stock": (reporting.dead_stock, fmt(stock_review.DEAD_STOCK_SQL)),
