@@ -299,3 +299,16 @@ SELECT month, sales, cost, profit, {margin_sql('profit', 'sales')} AS margin, in
        purchased, receipt_lines
 FROM m
 """
+
+CHART_SERIES_SQL = f"""
+WITH d AS ({DAILY_SALES_SQL}), c AS ({CATEGORY_PERFORMANCE_SQL})
+SELECT 'daily' AS series,
+       coalesce((SELECT list(strftime(date, '%b %d') ORDER BY date) FROM d), []) AS labels,
+       coalesce((SELECT list(sales ORDER BY date) FROM d), []) AS sales,
+       coalesce((SELECT list(profit ORDER BY date) FROM d), []) AS profit
+UNION ALL
+SELECT 'category',
+       coalesce((SELECT list(coalesce(category, 'null') ORDER BY rank) FROM c), []),
+       coalesce((SELECT list(sales ORDER BY rank) FROM c), []),
+       coalesce((SELECT list(profit ORDER BY rank) FROM c), [])
+"""

@@ -36,6 +36,7 @@ CASES = {
     "top_sellers": (reporting.top_sellers, fmt(reports.TOP_SELLERS_SQL, k=params.TOP_K)),
     "running_sales": (reporting.running_sales, fmt(reports.RUNNING_SALES_SQL)),
     "monthly_summary": (reporting.monthly_summary, reports.MONTHLY_SUMMARY_SQL),
+    "chart_series": (reporting.chart_series, fmt(reports.CHART_SERIES_SQL)),
     "item_margins": (catalogue.item_margins, catalog.ITEM_MARGINS_SQL),
     "active_categories": (catalogue.active_categories, catalog.ACTIVE_CATEGORIES_SQL),
     "search_items": (catalogue.search_items, fmt(catalog.SEARCH_ITEMS_SQL, q=params.SEARCH_TEXT)),
