@@ -122,3 +122,32 @@ WITH ledger AS ({ledger}), t AS (
 )
 SELECT * FROM t
 """
+
+
+RENDER_SLIPS_SQL = r"""
+WITH store AS (
+  SELECT coalesce(nullif(max(setting_value) FILTER (WHERE setting_key = 'store_name'), ''), 'My Store') AS name
+  FROM store_settings
+), inv AS (
+  SELECT invoice_no, arg_min(struct_pack(c := created_at, k := cashier_id), id) AS f, count(*) AS n,
+         sum(qty_sold) AS units, CAST(sum(total_sales) AS DECIMAL(22,2)) AS total
+  FROM invoice_lines GROUP BY invoice_no
+), named AS (
+  SELECT inv.*, s.name AS cashier FROM inv LEFT JOIN staff s ON s.id = inv.f.k
+), items AS (
+  SELECT invoice_no, item_name, qty_sold, selling_price, total_sales,
+         row_number() OVER (PARTITION BY invoice_no ORDER BY id) AS p
+  FROM invoice_lines
+)
+SELECT invoice_no, CAST(1 AS BIGINT) AS line_no, (SELECT name FROM store) AS text FROM named
+UNION ALL SELECT invoice_no, 2, 'Invoice: ' || invoice_no FROM named
+UNION ALL SELECT invoice_no, 3, 'Date: ' || strftime(f.c, '%b %d, %Y %H:%M') FROM named
+UNION ALL SELECT invoice_no, 4, 'Cashier: ' || coalesce(cashier, 'N/A') FROM named
+UNION ALL SELECT invoice_no, 3 + 2 * p, coalesce(item_name, '') FROM items
+UNION ALL SELECT invoice_no, 4 + 2 * p, '  ' || CAST(qty_sold AS VARCHAR) || ' x ₱' || format('{{:,.2f}}', selling_price)
+                                        || '  ₱' || format('{{:,.2f}}', total_sales) FROM items
+UNION ALL SELECT invoice_no, 5 + 2 * n, 'Items: ' || CAST(coalesce(units, 0) AS VARCHAR) FROM named
+UNION ALL SELECT invoice_no, 6 + 2 * n, 'TOTAL ₱' || format('{{:,.2f}}', total) FROM named
+UNION ALL SELECT invoice_no, 7 + 2 * n, 'Thank you for your purchase!' FROM named
+UNION ALL SELECT invoice_no, 8 + 2 * n, '{year} ' || (SELECT name FROM store) FROM named
+"""
