@@ -130,3 +130,44 @@ def audit_constraints(products: DataFrame, receipt_lines: DataFrame, invoice_lin
     for part in out[1:]:
         result = result.unionByName(part)
     return result
+
+
+def audit_constraints_sql() -> str:
+    """DuckDB statement of the audit, built from the same rule declarations, for cross-checks."""
+    parts = []
+
+    def rule(table, cond, name, severity="error"):
+        parts.append(f"SELECT '{table}' AS \"table\", id, '{name}' AS rule, '{severity}' AS severity "
+                     f"FROM {table} WHERE {cond}")
+
+    for table in REQUIRED:
+        for c in REQUIRED[table]:
+            rule(table, f"{c} IS NULL", f"not_null:{c}")
+        for c, n in LENGTHS[table].items():
+            rule(table, f"length({c}) > {n}", f"length:{c}")
+    for c in ("unit_cost", "selling_price", "reorder_level"):
+        rule("products", f"{c} < 0", f"minimum:{c}", "warning")
+    rule("products", "is_active IS NULL", "not_null:is_active", "warning")
+    rule("products", "supplier IS NOT NULL AND lower(rtrim(supplier)) NOT IN "
+         "(SELECT lower(rtrim(name)) FROM suppliers WHERE name IS NOT NULL)", "reference:supplier", "warning")
+    for table, qty, derived, person in (
+        ("receipt_lines", "qty_in", {"total_cost": "qty_in * unit_cost"}, "created_by"),
+        ("invoice_lines", "qty_sold", {"total_sales": "qty_sold * selling_price", "total_cost": "qty_sold * unit_cost",
+                                       "profit": "total_sales - total_cost"}, "cashier_id"),
+    ):
+        rule(table, f"{qty} < 1", f"minimum:{qty}", "warning")
+        rule(table, "unit_cost < 0", "minimum:unit_cost", "warning")
+        if table == "invoice_lines":
+            rule(table, "selling_price < 0", "minimum:selling_price", "warning")
+        for c, e in derived.items():
+            rule(table, f"{c} IS DISTINCT FROM TRY_CAST({e} AS DECIMAL(12,2))", f"derived:{c}")
+        rule(table, "barcode IS NOT NULL AND lower(rtrim(barcode)) NOT IN "
+             "(SELECT lower(rtrim(barcode)) FROM products WHERE barcode IS NOT NULL)", "reference:barcode")
+        rule(table, f"{person} IS NOT NULL AND {person} NOT IN (SELECT id FROM staff WHERE id IS NOT NULL)",
+             f"reference:{person}")
+    rule("staff", "role NOT IN ('" + "', '".join(ROLES) + "')", "domain:role")
+    for table, key, name in (("products", "lower(rtrim(barcode))", "barcode"), ("staff", "lower(username)", "username"),
+                             ("store_settings", "setting_key", "setting_key")):
+        rule(table, f"{key} IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)",
+             f"unique:{name}")
+    return "\nUNION ALL\n".join(parts)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from stockflow.operators import catalog, dashboard, documents, intake, ledger, maintenance, reports, scans
-from stockflow.operators import stock_review
+from stockflow.operators import exports as export_ops
+from stockflow.operators import quality, stock_review
 from stockflow.plans import catalogue, exports, intake as intake_jobs, maintenance as maintenance_jobs
 from stockflow.plans import params, reporting, tills
 from tests.compare import assert_same, data_dir, duck
@@ -65,6 +66,8 @@ CASES = {
     "build_carts": (tills.build_carts, scans.build_carts_sql(LEDGER)),
     "cart_totals": (tills.cart_totals, scans.cart_totals_sql(LEDGER)),
     "load_table": (exports.load_products, "SELECT * FROM products"),
+    "audit_constraints": (exports.audit_constraints, quality.audit_constraints_sql()),
+    "export_invoice_slips": (exports.export_invoice_slips, export_ops.RENDER_SLIPS_SQL.format(year=YEAR)),
     "stock_value_by_category": (reporting.stock_value_by_category, stock_review.STOCK_VALUE_BY_CATEGORY_SQL),
     "dead_stock": (reporting.dead_stock, fmt(stock_review.DEAD_STOCK_SQL)),
 }
