@@ -169,7 +169,7 @@ def stream_carts(spark: SparkSession, tables_dir: str, target: str | None = None
     tables = StoreTables(spark, tables_dir)
     root = target or work_root(spark, "live")
     _repeat(run_carts, spark, tables, root)
-    return views.cart_view(spark, f"{root}/carts")
+    return views.cart_view(spark, f"{root}/carts").drop("status")
 
 
 def stream_receipt_intake(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -219,7 +219,7 @@ def cart_state_function(gap_ms: int):
             state.setTimeoutTimestamp(max(next_expiry, watermark_ms + 1))
         elif state.exists:
             state.remove()
-        yield pd.DataFrame(rows, columns=CART_OUTPUT.fieldNames())
+        yield pd.DataFrame(rows, columns=CART_OUTPUT.fieldNames(), dtype=object)
     return fold
 
 
@@ -246,11 +246,18 @@ def cart_stream(scans: DataFrame, ledger: DataFrame, late: str = "30 minutes",
 CART_CHANGES = T.StructType(CART_OUTPUT.fields + [T.StructField(BATCH_COL, T.LongType())])
 
 
-def cart_view(spark: SparkSession, root: str) -> DataFrame:
-    """Each cart's lines as last emitted; empty carts have no rows."""
+def cart_view(spark: SparkSession, root: str, open_only: bool = False) -> DataFrame:
+    """Each cart's lines as last emitted, with status open or expired; empty carts have no rows.
+
+    open_only keeps the carts still open, the till's live view; without it,
+    expired carts keep their final lines, which is what the batch fold of the
+    same events returns.
+    """
     changes = read_batches(spark, root, "changes", CART_CHANGES)
     last = changes.groupBy("cart_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
     rows = changes.join(last, ["cart_id", BATCH_COL], "left_semi").filter(F.col("barcode").isNotNull())
+    if open_only:
+        rows = rows.filter(F.col("status") == "open")
     return rows.select(
         "cart_id", "barcode", "position", "qty",
         F.col("selling_price").cast("decimal(12,2)").alias("selling_price"),
