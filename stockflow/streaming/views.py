@@ -23,6 +23,7 @@ from stockflow.operators.common import money_sum, stack_rows
 from stockflow.operators.dashboard import inventory_summary
 from stockflow.operators.ledger import ledger_from_totals, stock_totals
 from stockflow.operators.scans import lookup_scans
+from stockflow.session import ship_package
 from stockflow.streaming.io import BATCH_COL, latest_by_key, read_batches
 
 STOCK_SCHEMA = T.StructType([
@@ -226,6 +227,7 @@ def cart_state_function(gap_ms: int):
 def cart_stream(scans: DataFrame, ledger: DataFrame, late: str = "30 minutes",
                 gap_ms: int = 2 * 3600 * 1000, buckets: int = 1024) -> DataFrame:
     """Current lines of every till cart, folded per cart with state kept across batches."""
+    ship_package(scans.sparkSession)
     deduped = scans.withWatermark("ts", late).dropDuplicatesWithinWatermark(["scan_id"])
     events = lookup_scans(deduped, ledger).select(
         "cart_id", "ts",
