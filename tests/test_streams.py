@@ -158,3 +158,22 @@ def test_idle_carts_expire_and_late_events_wait():
     (out,) = list(fold((0,), iter([]), state))
     assert out[["cart_id", "barcode", "qty", "status"]].values.tolist() == [["a", "K1", 5, "expired"]]
     assert not state.exists
+
+
+def test_scan_lookup_stream_counts_a_redelivered_scan_once(spark):
+    source = data_dir("sf0.001")
+    root = landing(source, {"scan_log": 2})
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = StoreTables(spark, root)
+    drop_files(root, source, "scan_log", 2, slice(0, 1))
+    stream = streams.run_scans(spark, tables, out)
+    drop_files(root, source, "scan_log", 2, slice(1, 2))
+    # The first file arrives a second time under another name.
+    shutil.copy(os.path.join(root, "scan_log.parquet", "part-000.parquet"),
+                os.path.join(root, "scan_log.parquet", "part-000-again.parquet"))
+    streams.run_scans(spark, tables, out)
+    live = views.scan_lookup_view(spark, f"{out}/scans", streams.change_schema(stream))
+    book = ledger.inventory_ledger(tables.products, tables.receipt_lines, tables.invoice_lines)
+    batch = scans.admit_scans(StoreTables(spark, source).scan_log, book)
+    assert live.count() == live.select("scan_id").distinct().count()
+    assert sorted(live.select(*batch.columns).collect()) == sorted(batch.collect())
