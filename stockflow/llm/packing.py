@@ -13,6 +13,7 @@ import itertools
 import math
 import os
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,11 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 40_000
 CACHED_RUNS = 300_000
+# Effort of the local search in one group: changes in all, and for each change how
+# many of the emptiest sequences may give and how many of the fullest may take.
+SEARCH_CHANGES = 5_000
+SEARCH_SOURCES = 50
+SEARCH_PARTNERS = 64
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -142,54 +148,77 @@ class Bins:
             self.rooms |= 1 << self.size
         self.put(b, piece)
 
-    def _swap(self, source: int, give: tuple[tuple[int, int], ...]) -> bool:
+    def _fullest(self, most: int) -> Iterator[int]:
+        """Sequences with some room but at most `most`, the fullest first."""
+        rest = self.rooms & ((1 << (most + 1)) - 2)
+        while rest:
+            room = (rest & -rest).bit_length() - 1
+            yield from self.by_room[room]
+            rest &= rest - 1
+
+    def _emptiest(self) -> Iterator[int]:
+        """Sequences with pieces and some room, the emptiest first."""
+        rest = self.rooms & ((1 << self.size) - 2)
+        while rest:
+            room = rest.bit_length() - 1
+            yield from self.by_room[room]
+            rest ^= 1 << room
+
+    def _swap(self, source: int, give: tuple[tuple[int, int], ...], partners: list[int]) -> bool:
         """Give `give` from source for one smaller piece of a fuller sequence with room for the difference."""
         total = sum(p[0] for p in give)
-        for room in range(1, self.size):
-            if self.rooms >> room == 0:
-                return False
-            for b in self.by_room[room]:
-                if b == source or room > self.room[source]:
-                    continue
-                items = self.pieces[b]
-                k = bisect_left(items, (total - room, -1))
-                if k < len(items) and items[k][0] < total:
-                    back = items[k]
-                    self.take(b, back)
-                    for p in give:
-                        self.take(source, p)
-                        self.put(b, p)
-                    self.put(source, back)
-                    return True
+        for b in partners:
+            items = self.pieces[b]
+            k = bisect_left(items, (total - self.room[b], -1))
+            if k < len(items) and items[k][0] < total:
+                back = items[k]
+                self.take(b, back)
+                for p in give:
+                    self.take(source, p)
+                    self.put(b, p)
+                self.put(source, back)
+                return True
         return False
 
     def _improve(self, source: int) -> bool:
-        for piece in reversed(self.pieces[source]):
+        """One change that moves tokens from source to a sequence at least as full, if there is any."""
+        items = self.pieces[source][::-1]
+        for piece in items:
             b = self.best(piece[0], other_than=source)
             if b is not None and self.room[b] <= self.room[source]:
                 self.take(source, piece)
                 self.put(b, piece)
                 return True
-        items = self.pieces[source]
-        return any(self._swap(source, (p,)) for p in reversed(items)) or any(
-            self._swap(source, pair) for pair in itertools.combinations(reversed(items), 2))
+        partners = [b for b in itertools.islice(self._fullest(self.room[source]), SEARCH_PARTNERS) if b != source]
+        return any(self._swap(source, (p,), partners) for p in items) or any(
+            self._swap(source, pair, partners) for pair in itertools.combinations(items, 2))
 
     def search(self) -> None:
-        """Empty the emptiest sequence into the room of the others, again and again.
-
-        It ends when the others have too little room in all, or no change gains.
-        """
-        spare = sum(self.room)
-        while self.rooms:
-            room = (self.rooms & ((1 << self.size) - 1)).bit_length() - 1
-            if room < 1 or spare - room < self.size - room:
+        """Change places while that gains and fewer sequences may be possible."""
+        fewest = fewest_sequences([n for items in self.pieces for n, _ in items], self.size)
+        for _ in range(SEARCH_CHANGES):
+            if len(self.pieces) - len(self.by_room[self.size]) <= fewest:
                 return
-            source = next(iter(self.by_room[room]))
-            while self.pieces[source] and self._improve(source):
-                pass
-            if self.pieces[source]:
+            if not any(self._improve(b) for b in list(itertools.islice(self._emptiest(), SEARCH_SOURCES))):
                 return
-            spare -= self.size
+
+
+def fewest_sequences(lengths: list[int], size: int) -> int:
+    """A number of sequences that no packing can go below.
+
+    For each limit up to half a sequence: pieces of more than half never share one,
+    and of the pieces from the limit to half, what doesn't fit beside those needs
+    more. Pieces of more than the sequence less the limit leave no room for them.
+    """
+    found = np.sort(np.array(lengths, np.int64))
+    total = np.concatenate([[0], np.cumsum(found)])
+    half = np.searchsorted(found, size // 2, side="right")
+    limits = np.unique(np.append(found[:half], 0))
+    low = np.searchsorted(found, limits)
+    alone = np.maximum(half, np.searchsorted(found, size - limits, side="right"))
+    room = (alone - half) * size - (total[alone] - total[half])
+    extra = np.maximum(0, -(-(total[half] - total[low] - room) // size))
+    return int((len(found) - half + extra).max())
 
 
 def pack_lengths(lengths: list[int], size: int) -> list[list[int]]:
