@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from stockflow.llm.tables import stored
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Columns (node, root) for every node of the edges (a, b); root is the component's least node.
 
@@ -18,8 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stored(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
-    before = None
-    while True:
+    before = _fingerprint(edges)
+    while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         edges = (both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -29,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = stored(
             met.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(low.select("a", F.col("least").alias("b")))
             .filter("a != b").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _fingerprint(edges)
         if now == before:
             break
         before = now

@@ -11,6 +11,7 @@ with the probability Jaccard similarity of their shingles. Runs of places
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
+PAIRS_PER_MEMBER = 5
 
 
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,32 +106,45 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return met.filter(_jaccard(F.col("sa"), F.col("sb")) >= SIMILARITY).select("a", "b")
 
 
-def _with_classes(members: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members with their class so far, and the size and first member of each bucket with several classes."""
-    member = members.join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
+def _untested(members: DataFrame, classes: DataFrame, tested: float | None) -> DataFrame:
+    """Members of the buckets that hold several classes, without those that have met all others.
+
+    A bucket's first member leads, and about as many others as asked for, chosen
+    by the rank that their hash gives them. `tested` says how many have led so far.
+    """
+    member = members.join(classes, "doc_id")
     sizes = member.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("doc_id").alias("first"), F.min("class").alias("low"), F.max("class").alias("high"))
-    return member, sizes.filter("low < high").drop("low", "high")
-
+    share = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(7)), 33) / F.lit(float(1 << 31))
+    member = member.join(sizes.filter("low < high"), "bucket").select(
+        "bucket", "doc_id", "class", (F.col("doc_id") == F.col("first")).alias("is_first"), (share * F.col("size")).alias("rank"))
+    return member if tested is None else member.filter(~F.col("is_first") & (F.col("rank") >= tested))
 
-def _pairs_to_test(members: DataFrame, classes: DataFrame, tested: int | None, leading: int) -> DataFrame:
-    """Pairs (a, b) of a bucket's leaders with its members of other classes.
 
-    A bucket's first member leads, and about `leading` others chosen by hash.
-    Those that led when it was `tested` have met every member and are left out.
-    """
-    member, mixed_buckets = _with_classes(members, classes)
-    share = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(7)), 33) / F.lit(float(1 << 31))
-    member = member.join(mixed_buckets, "bucket").withColumn("rank", share * F.col("size"))
-    is_first = F.col("doc_id") == F.col("first")
-    if tested is not None:
-        member = member.filter(~is_first & (F.col("rank") >= tested))
-    leaders = member.filter(is_first | (F.col("rank") < leading))
+def _pairs_to_test(untested: DataFrame, leading: float) -> DataFrame:
+    """Pairs (a, b) of each bucket's leaders with its members of other classes."""
+    leaders = untested.filter(F.col("is_first") | (F.col("rank") < leading))
     leaders = leaders.select("bucket", F.col("doc_id").alias("a"), F.col("class").alias("other"))
-    met = member.join(leaders, "bucket").filter(F.col("class") != F.col("other"))
+    met = untested.join(leaders, "bucket").filter(F.col("class") != F.col("other"))
     return met.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
 
 
+def _pairs_left(untested: DataFrame) -> float:
+    """How many pairs of different classes share a bucket and were not compared."""
+    per_class = untested.groupBy("bucket", "class").agg(F.count("*").cast("double").alias("n"))
+    per_bucket = per_class.groupBy("bucket").agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("twice"))
+    return (per_bucket.agg(F.sum("twice")).first()[0] or 0.0) / 2
+
+
+def _merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes (doc_id, class) after joining those that a link (a, b) connects."""
+    ends = links.join(classes.select(F.col("doc_id").alias("a"), F.col("class").alias("ca")), "a")
+    ends = ends.join(classes.select(F.col("doc_id").alias("b"), F.col("class").alias("cb")), "b")
+    roots = connected_components(ends.select(F.col("ca").alias("a"), F.col("cb").alias("b")))
+    merged = classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
+    return stored(merged.select("doc_id", F.coalesce("root", "class").alias("class")))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per row of docs (doc_id, text): doc_id, class_id, is_copy.
 
@@ -140,10 +155,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes of their own.
 
     Texts with the same words are merged first. In each bucket of a band, one
-    leader is compared with all members. While a bucket still holds different
-    classes, more leaders follow, four times as many each time, until every pair of
-    different classes was compared; a large group of copies falls into one
-    class at the first leader and needs no further pairs.
+    leader is compared with all members, which puts a large group of copies into
+    one class. More leaders follow while many pairs of different classes are left,
+    then those pairs are all compared, so no link between classes is missed.
     """
     ship_package(docs.sparkSession)
     texts = texts_of(docs)
@@ -153,21 +167,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     banded = sketches.join(firsts, "content").filter("doc_id = first").select("doc_id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     members = stored(banded.join(shared.select("bucket"), "bucket").distinct())
-    wanted = members.select("doc_id").distinct()
+    wanted = stored(members.select("doc_id").distinct())
     sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<int>")
                        .dropDuplicates(["doc_id"]))
 
-    links = None
     classes = wanted.withColumn("class", F.col("doc_id"))
-    tested, leading = None, 0
+    tested, leading = None, 0.0
     while True:
-        found = stored(_similar(stored(_pairs_to_test(members, classes, tested, leading)), sets))
-        links = found if links is None else links.unionByName(found)
-        classes = connected_components(links).select(F.col("node").alias("doc_id"), F.col("root").alias("class"))
-        largest = _with_classes(members, classes)[1].agg(F.max("size")).first()[0] or 0
-        if largest <= max(leading, 2):
+        pairs = stored(_pairs_to_test(_untested(members, classes, tested), leading))
+        classes = _merge_classes(classes, stored(_similar(pairs, sets)))
+        if leading == math.inf:
+            break
+        tested = leading
+        left = _pairs_left(_untested(members, classes, tested))
+        if not left:
             break
-        tested, leading = leading, max(4, leading * 4)
+        # Once few pairs are left for the number of members, all of them are compared.
+        leading = math.inf if left <= PAIRS_PER_MEMBER * members.count() else max(4.0, leading * 16)
     merged = firsts.join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
     merged = merged.select("content", "first", F.coalesce("class", "first").alias("class_id"))
     return sketches.select("doc_id", "content").join(merged, "content", "left").select(
