@@ -18,12 +18,14 @@ def period_bounds(
 ) -> tuple[dt.date, dt.date]:
     """Inclusive (start, end) of a report period.
 
-    Explicit dates win. Otherwise 'this_month' (the default) runs from the first
+    Explicit dates win; one given without the other leaves the other at its
+    default. Otherwise 'this_month' (the default) runs from the first
     of as_of's month to as_of, 'last_30_days' from as_of − 30 to as_of (31
     dates), and 'this_year' over the whole calendar year of as_of.
     """
-    if start is not None and end is not None:
-        return start, end
+    if start is not None or end is not None:
+        low, high = period_bounds(as_of, preset=preset)
+        return low if start is None else start, high if end is None else end
     preset = preset or "this_month"
     if preset == "this_month":
         return as_of.replace(day=1), as_of

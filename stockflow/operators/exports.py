@@ -47,8 +47,8 @@ def render_slips(invoice_lines: DataFrame, staff: DataFrame, settings: DataFrame
     A slip is its rows in line_no order. Header: store name ('My Store' if
     unset or empty), invoice number, the first line's posting time and its
     cashier ('N/A' if none). Then, per sale line in id order, its name and
-    'qty x price  amount'. Footer: unit count, total, a thank-you and the
-    year of as_of with the store name.
+    'qty x price  amount'. Footer: unit count, total and the year of
+    as_of with the store name.
 
     No invoice is gathered into one value: header and footer come from
     per-invoice aggregates, item rows from the lines numbered within their
@@ -70,14 +70,13 @@ def render_slips(invoice_lines: DataFrame, staff: DataFrame, settings: DataFrame
     named = per_invoice.join(staff_names(staff, "_sid", "_cashier"), F.col("_cashier_id") == F.col("_sid"), "left")
     header = [
         F.lit(store),
-        F.concat(F.lit("Invoice: "), F.col("invoice_no")),
-        F.concat(F.lit("Date: "), F.date_format("_created_at", "MMM dd, yyyy HH:mm")),
-        F.concat(F.lit("Cashier: "), F.coalesce(F.col("_cashier"), F.lit("N/A"))),
+        F.concat(F.lit("No. "), F.col("invoice_no")),
+        F.concat(F.lit("Sold "), F.coalesce(F.date_format("_created_at", "yyyy-MM-dd HH:mm"), F.lit("at an unknown time"))),
+        F.concat(F.lit("Served by "), F.coalesce(F.col("_cashier"), F.lit("N/A"))),
     ]
     footer = [
-        F.concat(F.lit("Items: "), F.coalesce(F.col("_units"), F.lit(0)).cast("string")),
-        F.concat(F.lit("TOTAL "), money(F.col("_total"))),
-        F.lit("Thank you for your purchase!"),
+        F.concat(F.lit("Units "), F.coalesce(F.col("_units"), F.lit(0)).cast("string")),
+        F.concat(F.lit("To pay "), money(F.col("_total"))),
         F.lit(f"{as_of.year} {store}"),
     ]
     head = named.select(
@@ -140,14 +139,13 @@ WITH store AS (
   FROM invoice_lines
 )
 SELECT invoice_no, CAST(1 AS BIGINT) AS line_no, (SELECT name FROM store) AS text FROM named
-UNION ALL SELECT invoice_no, 2, 'Invoice: ' || invoice_no FROM named
-UNION ALL SELECT invoice_no, 3, 'Date: ' || strftime(f.c, '%b %d, %Y %H:%M') FROM named
-UNION ALL SELECT invoice_no, 4, 'Cashier: ' || coalesce(cashier, 'N/A') FROM named
+UNION ALL SELECT invoice_no, 2, 'No. ' || invoice_no FROM named
+UNION ALL SELECT invoice_no, 3, 'Sold ' || coalesce(strftime(f.c, '%Y-%m-%d %H:%M'), 'at an unknown time') FROM named
+UNION ALL SELECT invoice_no, 4, 'Served by ' || coalesce(cashier, 'N/A') FROM named
 UNION ALL SELECT invoice_no, 3 + 2 * p, coalesce(item_name, '') FROM items
 UNION ALL SELECT invoice_no, 4 + 2 * p, '  ' || CAST(qty_sold AS VARCHAR) || ' x ₱' || format('{{:,.2f}}', selling_price)
                                         || '  ₱' || format('{{:,.2f}}', total_sales) FROM items
-UNION ALL SELECT invoice_no, 5 + 2 * n, 'Items: ' || CAST(coalesce(units, 0) AS VARCHAR) FROM named
-UNION ALL SELECT invoice_no, 6 + 2 * n, 'TOTAL ₱' || format('{{:,.2f}}', total) FROM named
-UNION ALL SELECT invoice_no, 7 + 2 * n, 'Thank you for your purchase!' FROM named
-UNION ALL SELECT invoice_no, 8 + 2 * n, '{year} ' || (SELECT name FROM store) FROM named
+UNION ALL SELECT invoice_no, 5 + 2 * n, 'Units ' || CAST(coalesce(units, 0) AS VARCHAR) FROM named
+UNION ALL SELECT invoice_no, 6 + 2 * n, 'To pay ₱' || format('{{:,.2f}}', total) FROM named
+UNION ALL SELECT invoice_no, 7 + 2 * n, '{year} ' || (SELECT name FROM store) FROM named
 """

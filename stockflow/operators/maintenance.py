@@ -308,13 +308,22 @@ def apply_supplier_changes(suppliers: DataFrame, changes: DataFrame) -> DataFram
     """Adds, edits and deletes by supplier id; text fields trimmed of spaces, tabs, CR and LF.
 
     `changes` has (seq, action, id, name, contact, address, email). The last
-    change per id wins. Renames do not reach the products' supplier names.
+    change per id wins; edits of unknown or deleted ids are ignored. Renames do not reach the products' supplier names.
     """
     fields = ["name", "contact", "address", "email"]
-    last = changes.groupBy("id").agg(F.max_by(F.struct("action", *fields), "seq").alias("c")).select("id", "c.*")
-    trimmed = last.select("id", "action", *[F.btrim(F.col(c), F.lit(SCAN_WHITESPACE)).alias(c) for c in fields])
+    last = changes.groupBy("id").agg(
+        F.max_by(F.struct("action", *fields), "seq").alias("c"),
+        F.max(F.when(F.col("action") == "add", F.col("seq"))).alias("_added"),
+        F.max(F.when(F.col("action") == "delete", F.col("seq"))).alias("_deleted"),
+    ).join(suppliers.select("id", F.lit(True).alias("_stored")), "id", "left")
+    # An edit reaches a supplier that was there when it came: stored or added, and not deleted since.
+    there = F.when(F.col("_deleted").isNull(), F.col("_stored").isNotNull() | F.col("_added").isNotNull()).otherwise(
+        F.coalesce(F.col("_added") > F.col("_deleted"), F.lit(False)))
+    last = last.filter((F.col("c.action") != "edit") | there | F.col("_deleted").isNotNull()).select(
+        "id", "c.*", ((F.col("c.action") == "add") | ((F.col("c.action") == "edit") & there)).alias("_written"))
+    trimmed = last.select("id", "_written", *[F.btrim(F.col(c), F.lit(SCAN_WHITESPACE)).alias(c) for c in fields])
     kept = suppliers.join(trimmed.select("id"), "id", "left_anti").select("id", *fields)
-    written = trimmed.filter(F.col("action").isin("edit", "add")).select("id", *fields)
+    written = trimmed.filter("_written").select("id", *fields)
     return kept.unionByName(written)
 
 
@@ -347,9 +356,10 @@ def apply_staff_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
         | (earlier_other.isNotNull() & (earlier_other < F.col("seq")))
     )
     accepted = batch.filter(~clash)
-    last = accepted.groupBy("id").agg(F.max_by(F.struct("action", "name", "username", "role"), "seq").alias("c")).select(
-        "id", "c.*"
-    )
+    last = accepted.groupBy("id").agg(
+        F.max_by(F.struct("action", "name", "username", "role"), "seq").alias("c"),
+        F.bool_or(F.col("action") == "add").alias("_added"),
+    ).select("id", "_added", "c.*")
     edits = last.filter(F.col("action") == "edit").select(
         "id", F.lit(True).alias("_edit"), F.col("name").alias("_name"),
         F.col("username").alias("_username"), F.col("role").alias("_role"),
@@ -360,7 +370,7 @@ def apply_staff_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
         *[F.when(edited, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in ("name", "username", "role")],
         "is_active",
     )
-    added = last.filter(F.col("action") == "add").join(staff.select("id"), "id", "left_anti").select(
+    added = last.filter("_added").join(staff.select("id"), "id", "left_anti").select(
         "id", "name", "username", "role", F.lit(True).alias("is_active")
     )
     return current.unionByName(added)

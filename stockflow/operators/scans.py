@@ -95,7 +95,15 @@ def lookup_barcodes(scan_log: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def build_carts(scan_log: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Final lines of every cart folded from its events in (ts, scan_id) order.
+    """Final lines of every cart, folded from its distinct scans by fold_carts."""
+    # The resolved events feed several aggregates; materialising them once
+    # keeps the stock snapshot (an aggregate over all lines) from being
+    # derived once per branch.
+    return fold_carts(materialize(resolve_scans(scan_log, ledger)))
+
+
+def fold_carts(events: DataFrame) -> DataFrame:
+    """Final lines of every cart from its resolved scans in (ts, scan_id) order.
 
     add (accepted only) creates a line at the end or adds to an existing one;
     set_qty overwrites an existing line's quantity (0 becomes 1); remove drops
@@ -105,10 +113,7 @@ def build_carts(scan_log: DataFrame, ledger: DataFrame) -> DataFrame:
     quantity is the last later set_qty plus the adds after that set (or all
     the adds when there is none).
     """
-    # The resolved events feed several aggregates; materialising them once
-    # keeps the stock snapshot (an aggregate over all lines) from being
-    # derived once per branch.
-    events = materialize(resolve_scans(scan_log, ledger).withColumn("o", F.struct("ts", "scan_id")))
+    events = events.withColumn("o", F.struct("ts", "scan_id"))
     clears = events.filter(F.col("action") == "clear").groupBy("cart_id").agg(F.max("o").alias("_clear"))
     live = (
         events.filter(

@@ -30,17 +30,17 @@ def _lines(spark: SparkSession, tables: StoreTables, files_per_batch: int | None
     )
 
 
-def run_stock(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = 1) -> None:
+def run_stock(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = None) -> None:
     receipts, sales = _lines(spark, tables, files_per_batch)
     drain(views.stock_stream(receipts, sales), change_log_sink(f"{root}/stock"), f"{root}/stock/_checkpoint")
 
 
-def run_daily(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = 1) -> None:
+def run_daily(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = None) -> None:
     _, sales = _lines(spark, tables, files_per_batch)
     drain(views.daily_sales_stream(sales), change_log_sink(f"{root}/daily"), f"{root}/daily/_checkpoint")
 
 
-def run_invoices(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = 1) -> None:
+def run_invoices(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = None) -> None:
     _, sales = _lines(spark, tables, files_per_batch)
     drain(views.invoice_totals_stream(sales), change_log_sink(f"{root}/invoices"), f"{root}/invoices/_checkpoint")
 
@@ -56,18 +56,13 @@ def _snapshot(tables: StoreTables) -> DataFrame:
     return materialize(book.select("barcode", "item_name", "selling_price", "unit_cost", "current_stock"))
 
 
-def run_scans(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = 1) -> DataFrame:
+def run_scans(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = None) -> DataFrame:
     scans = stream_table(spark, "scan_log", tables.path("scan_log"), files_per_batch)
-    stream = views.scan_lookup_stream(scans, _snapshot(tables))
+    stream = views.scan_stream(scans, _snapshot(tables))
     drain(stream, change_log_sink(f"{root}/scans"), f"{root}/scans/_checkpoint", output_mode="append")
     return stream
 
 
-def run_carts(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = 1) -> None:
-    scans = stream_table(spark, "scan_log", tables.path("scan_log"), files_per_batch)
-    drain(views.cart_stream(scans, _snapshot(tables)), change_log_sink(f"{root}/carts"), f"{root}/carts/_checkpoint")
-
-
 COUNTERS = T.StructType([T.StructField("_prefix", T.StringType()), T.StructField("_used", T.LongType())])
 HIGH_WATER = T.StructType([T.StructField("high_water", T.LongType())])
 
@@ -86,7 +81,7 @@ def _intake_counters(spark: SparkSession, target: str, receipt_lines: DataFrame)
     return used, high.first()["high_water"]
 
 
-def run_intake(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = 1) -> None:
+def run_intake(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = None) -> None:
     """Continuous intake: copies of a payload are dropped by stream state keyed on
     payload_id, and each micro-batch commits its lines, quarantine rows and the
     next counters together, once per batch id."""
@@ -168,8 +163,10 @@ def stream_scan_lookup(spark: SparkSession, tables_dir: str, target: str | None
 def stream_carts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     tables = StoreTables(spark, tables_dir)
     root = target or work_root(spark, "live")
-    _repeat(run_carts, spark, tables, root)
-    return views.cart_view(spark, f"{root}/carts").drop("status")
+    stream = None
+    for _ in range(1 + RESTARTS):
+        stream = run_scans(spark, tables, root)
+    return views.cart_view(spark, f"{root}/scans", change_schema(stream))
 
 
 def stream_receipt_intake(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -10,20 +10,15 @@ products without movement still appear.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from stockflow.functions.text import match_key
 from stockflow.operators.common import money_sum, stack_rows
 from stockflow.operators.dashboard import inventory_summary
 from stockflow.operators.ledger import ledger_from_totals, stock_totals
-from stockflow.operators.scans import lookup_scans
-from stockflow.session import ship_package
+from stockflow.operators.scans import fold_carts, lookup_scans
+from stockflow.session import materialize
 from stockflow.streaming.io import BATCH_COL, latest_by_key, read_batches
 
 STOCK_SCHEMA = T.StructType([
@@ -104,20 +99,17 @@ def stock_alerts_view(spark: SparkSession, root: str, products: DataFrame) -> Da
     )
 
 
-def scan_lookup_stream(scans: DataFrame, ledger: DataFrame, late: str = "1 day") -> DataFrame:
-    """Add scans resolved against a static stock snapshot as they arrive.
+def scan_stream(scans: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every scan event resolved against a static stock snapshot as it arrives.
 
-    Copies of a scan are dropped within the watermark; the view drops any
-    that arrive later still, since copies are identical rows.
+    No event is too late to count, and none is held back: copies are left to the
+    views, which keep one row per scan.
     """
-    deduped = scans.withWatermark("ts", late).dropDuplicatesWithinWatermark(["scan_id"])
-    resolved = lookup_scans(deduped, ledger).filter(F.col("action") == "add")
-    return resolved.select(
-        "scan_id", "cart_id", "code", F.col("product_barcode").alias("barcode"), F.col("q").alias("qty"), "outcome"
-    )
+    return lookup_scans(scans, ledger)
 
 
-def scan_lookup_view(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def _scan_events(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """One row per scan, as it was resolved when it first arrived."""
     rows = read_batches(spark, root, "changes", schema)
     values = [c for c in schema.fieldNames() if c not in ("scan_id", BATCH_COL)]
     return rows.groupBy("scan_id").agg(F.min_by(F.struct(*values), BATCH_COL).alias("_v")).select(
@@ -125,144 +117,22 @@ def scan_lookup_view(spark: SparkSession, root: str, schema: T.StructType) -> Da
     )
 
 
-# ---------------------------------------------------------------- carts
-
-CART_EVENT_COLUMNS = ["ts_us", "scan_id", "action", "key", "barcode", "q", "selling_price", "unit_cost", "accepted"]
-
-CART_OUTPUT = T.StructType([
-    T.StructField("cart_id", T.StringType()),
-    T.StructField("barcode", T.StringType()),
-    T.StructField("position", T.IntegerType()),
-    T.StructField("qty", T.IntegerType()),
-    T.StructField("selling_price", T.StringType()),
-    T.StructField("unit_cost", T.StringType()),
-    T.StructField("status", T.StringType()),
-])
-
-CART_STATE = T.StructType([
-    T.StructField("lines", T.StringType()),
-    T.StructField("pending", T.StringType()),
-    T.StructField("last_ts_us", T.LongType()),
-])
-
-
-def fold_events(lines: dict, events: list) -> dict:
-    """Apply cart events in (ts, scan_id) order to lines {key: [barcode, qty, price, cost]}.
-
-    Dicts keep insertion order, which is the lines' creation order.
-    """
-    for e in sorted(events, key=lambda r: (r[0], r[1])):
-        _, _, action, key, barcode, q, price, cost, accepted = e
-        if action == "clear":
-            lines.clear()
-        elif action == "add" and accepted:
-            if key in lines:
-                lines[key][1] += q
-            else:
-                lines[key] = [barcode, q, price, cost]
-        elif action == "set_qty" and key in lines:
-            lines[key][1] = q
-        elif action == "remove":
-            lines.pop(key, None)
-    return lines
-
-
-def _emit(rows: list, cart_id: str, lines: dict, status: str) -> None:
-    if not lines:
-        rows.append((cart_id, None, None, None, None, None, status))
-    for pos, (b, q, p, c) in enumerate(lines.values(), start=1):
-        rows.append((cart_id, b, pos, int(q), p, c, status))
-
-
-def cart_state_function(gap_ms: int):
-    """The fold of one bucket of carts for applyInPandasWithState.
-
-    Carts are grouped into hash buckets so the per-group cost of the Python
-    state API is paid per bucket, not per cart; the bucket's state maps each
-    open cart to its folded lines, its events still above the watermark and
-    its last event time. Events at or below the watermark are final and folded
-    into the lines; later ones wait, since a late event may still sort before
-    them. Each changed cart is emitted as it stands with every known event
-    applied. A cart idle for gap_ms past the watermark is emitted one last
-    time as expired and dropped from the state.
-    """
-    def fold(key, batches, state):
-        carts = json.loads(state.get[0]) if state.exists else {}
-        watermark_ms = state.getCurrentWatermarkMs()
-        watermark_us = watermark_ms * 1000
-        touched = set()
-        for pdf in batches:
-            columns = [pdf[c].tolist() for c in ["cart_id"] + CART_EVENT_COLUMNS]
-            for cart_id, ts_us, scan_id, action, k, barcode, q, price, cost, accepted in zip(*columns):
-                cart = carts.setdefault(cart_id, {"lines": [], "pending": [], "last": 0})
-                cart["pending"].append((int(ts_us), int(scan_id), action, k, barcode, int(q), price, cost, bool(accepted)))
-                cart["last"] = max(cart["last"], int(ts_us))
-                touched.add(cart_id)
-        rows = []
-        for cart_id in list(carts):
-            cart = carts[cart_id]
-            lines = {k: v for k, v in cart["lines"]}
-            pending = [tuple(e) for e in cart["pending"]]
-            if cart["last"] // 1000 + gap_ms <= watermark_ms:
-                _emit(rows, cart_id, fold_events(lines, pending), "expired")
-                del carts[cart_id]
-                continue
-            if cart_id not in touched:
-                continue
-            ready = [e for e in pending if e[0] <= watermark_us]
-            waiting = [e for e in pending if e[0] > watermark_us]
-            lines = fold_events(lines, ready)
-            cart["lines"], cart["pending"] = list(lines.items()), waiting
-            _emit(rows, cart_id, fold_events({k: list(v) for k, v in lines.items()}, waiting), "open")
-        if carts:
-            state.update((json.dumps(carts), None, max(c["last"] for c in carts.values())))
-            next_expiry = min(c["last"] // 1000 for c in carts.values()) + gap_ms
-            state.setTimeoutTimestamp(max(next_expiry, watermark_ms + 1))
-        elif state.exists:
-            state.remove()
-        yield pd.DataFrame(rows, columns=CART_OUTPUT.fieldNames(), dtype=object)
-    return fold
-
-
-def cart_stream(scans: DataFrame, ledger: DataFrame, late: str = "30 minutes",
-                gap_ms: int = 2 * 3600 * 1000, buckets: int = 1024) -> DataFrame:
-    """Current lines of every till cart, folded per cart with state kept across batches."""
-    ship_package(scans.sparkSession)
-    deduped = scans.withWatermark("ts", late).dropDuplicatesWithinWatermark(["scan_id"])
-    events = lookup_scans(deduped, ledger).select(
-        "cart_id", "ts",
-        F.pmod(F.xxhash64("cart_id"), F.lit(buckets)).alias("bucket"),
-        F.unix_micros("ts").alias("ts_us"), "scan_id", "action",
-        F.when(F.col("action") == "add", match_key("product_barcode")).otherwise(match_key("code")).alias("key"),
-        F.col("product_barcode").alias("barcode"),
-        F.col("q").cast("long").alias("q"),
-        F.col("selling_price").cast("string").alias("selling_price"),
-        F.col("unit_cost").cast("string").alias("unit_cost"),
-        (F.col("outcome") == "accepted").alias("accepted"),
-    ).filter((F.col("action") == "clear") | F.col("key").isNotNull())
-    return events.groupBy("bucket").applyInPandasWithState(
-        cart_state_function(gap_ms), CART_OUTPUT, CART_STATE, "update", GroupStateTimeout.EventTimeTimeout
+def scan_lookup_view(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Outcome and effective quantity of every add scan so far."""
+    return _scan_events(spark, root, schema).filter(F.col("action") == "add").select(
+        "scan_id", "cart_id", "code", F.col("product_barcode").alias("barcode"), F.col("q").alias("qty"), "outcome"
     )
 
 
-CART_CHANGES = T.StructType(CART_OUTPUT.fields + [T.StructField(BATCH_COL, T.LongType())])
-
+def cart_view(spark: SparkSession, root: str, schema: T.StructType, idle: str = "2 hours") -> DataFrame:
+    """Current lines of every cart with their status.
 
-def cart_view(spark: SparkSession, root: str, open_only: bool = False) -> DataFrame:
-    """Each cart's lines as last emitted, with status open or expired; empty carts have no rows.
-
-    open_only keeps the carts still open, the till's live view; without it,
-    expired carts keep their final lines, which is what the batch fold of the
-    same events returns.
+    A cart is expired once the newest scan of all is `idle` or more after its own
+    last one, else open. Events count in the order of their time, whenever they arrived.
     """
-    changes = read_batches(spark, root, "changes", CART_CHANGES)
-    last = changes.groupBy("cart_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
-    rows = changes.join(last, ["cart_id", BATCH_COL], "left_semi").filter(F.col("barcode").isNotNull())
-    if open_only:
-        rows = rows.filter(F.col("status") == "open")
-    return rows.select(
-        "cart_id", "barcode", "position", "qty",
-        F.col("selling_price").cast("decimal(12,2)").alias("selling_price"),
-        F.col("unit_cost").cast("decimal(12,2)").alias("unit_cost"),
-        "status",
-    )
+    events = materialize(_scan_events(spark, root, schema))
+    newest = events.agg(F.max("ts").alias("newest"))
+    carts = events.groupBy("cart_id").agg(F.max("ts").alias("_last")).join(F.broadcast(newest))
+    expired = F.col("_last") + F.expr(f"INTERVAL {idle}") <= F.col("newest")
+    status = carts.select("cart_id", F.when(expired, "expired").otherwise("open").alias("status"))
+    return fold_carts(events).join(status, "cart_id")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import re
 from decimal import Decimal
 
+from stockflow.functions.dates import period_bounds
 from stockflow.functions.numbers import leading_decimal, leading_int, margin_pct, money_text, scan_quantity
 from stockflow.functions.text import html_escape, match_key, strip_form, strip_scan
 
@@ -57,3 +59,9 @@ def test_text_keys_trims_and_escapes(spark):
     assert (r.a, r.b, r.c, r.d) == ("Ab", "x&amp;&lt;y&gt;&quot;&#039;", "a", "abc")
     money = spark.createDataFrame([(Decimal("-5.00"),), (Decimal("1234.505"),), (Decimal("0.004"),)], "v decimal(12,3)")
     assert [x.m for x in money.select(money_text("v").alias("m")).collect()] == ["₱-5.00", "₱1,234.51", "₱0.00"]
+
+
+def test_one_period_date_leaves_the_other_at_its_default():
+    as_of = dt.date(2025, 6, 15)
+    assert period_bounds(as_of, start=dt.date(2025, 1, 1)) == (dt.date(2025, 1, 1), as_of)
+    assert period_bounds(as_of, end=dt.date(2025, 6, 3)) == (dt.date(2025, 6, 1), dt.date(2025, 6, 3))

@@ -136,3 +136,22 @@ def test_toggle_and_settings_rules(spark):
         "seq long, setting_key string, setting_value string")
     out = dict(maintenance.upsert_settings(settings, changes).collect())
     assert out == {"store_name": None, "tax_mode": "x", "store_contact": "c"}
+
+
+def test_supplier_edits_need_a_supplier(spark):
+    stored = spark.createDataFrame([(1, "a"), (2, "b"), (5, "e")], "id long, name string")
+    stored = stored.selectExpr("*", "'' AS contact", "'' AS address", "'' AS email")
+    rows = [(1, "edit", 9, "unknown"), (2, "delete", 1, None), (3, "edit", 1, "late"), (4, "edit", 2, "B"),
+            (5, "add", 7, "new"), (6, "edit", 7, "newer")]
+    changes = spark.createDataFrame(rows, "seq long, action string, id long, name string")
+    changes = changes.selectExpr("*", "'' AS contact", "'' AS address", "'' AS email")
+    out = maintenance.apply_supplier_changes(stored, changes)
+    assert sorted((r.id, r.name) for r in out.collect()) == [(2, "B"), (5, "e"), (7, "newer")]
+
+
+def test_staff_added_then_edited_stays(spark):
+    staff = spark.createDataFrame([(1, "A", "a", "admin", True)], "id long, name string, username string, role string, is_active boolean")
+    rows = [(1, "add", 2, "B", "b", "cashier"), (2, "edit", 2, "Bea", "b", "staff"), (3, "edit", 3, "C", "c", "staff")]
+    changes = spark.createDataFrame(rows, "seq long, action string, id long, name string, username string, role string")
+    out = maintenance.apply_staff_changes(staff, changes)
+    assert sorted((r.id, r.name, r.role) for r in out.collect()) == [(1, "A", "admin"), (2, "Bea", "staff")]

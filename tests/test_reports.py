@@ -110,8 +110,8 @@ def test_slips_have_contiguous_lines_per_invoice(spark):
         F.count(F.lit(1)).alias("n"), F.min("line_no").alias("lo"), F.max("line_no").alias("hi"),
         F.countDistinct("line_no").alias("d"))
     lines = duck(folder).execute("SELECT invoice_no, count(*) FROM invoice_lines GROUP BY 1").fetchall()
-    expected = {inv: 8 + 2 * n for inv, n in lines}
+    expected = {inv: 7 + 2 * n for inv, n in lines}
     got = {r.invoice_no: (r.n, r.lo, r.hi, r.d) for r in per_invoice.collect()}
     assert got == {inv: (n, 1, n, n) for inv, n in expected.items()}
     first = slips.filter(F.col("line_no") == 2).select("text").limit(1).collect()[0].text
-    assert first.startswith("Invoice: ")
+    assert first.startswith("No. ")

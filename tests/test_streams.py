@@ -7,7 +7,6 @@ import os
 import shutil
 import tempfile
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -105,59 +104,27 @@ def test_receipt_intake_stream_posts_each_payload_once(spark):
     assert live.select("id").distinct().count() == live.count()
 
 
-def test_cart_stream_equals_batch_fold(spark):
+def test_no_scan_is_too_late_for_the_streams(spark):
+    """Files that each span the whole log, the newest arriving first and one batch per file."""
     source = data_dir("sf0.001")
     root = landing(source, {"scan_log": 3})
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     tables = StoreTables(spark, root)
-    drop_files(root, source, "scan_log", 3, slice(0, 2))
-    streams.run_carts(spark, tables, out)
-    drop_files(root, source, "scan_log", 3, slice(2, 3))
-    streams.run_carts(spark, tables, out)
-    live = views.cart_view(spark, f"{out}/carts").drop("status")
+    log = pq.read_table(os.path.join(source, "scan_log.parquet"))
+    order = log.sort_by([("ts", "descending")])
+    parts = [order.slice(0, 400), order.slice(400).take(list(range(0, order.num_rows - 400, 2))),
+             order.slice(400).take(list(range(1, order.num_rows - 400, 2)))]
+    for k, part in enumerate(parts):
+        pq.write_table(part, os.path.join(root, "scan_log.parquet", f"part-{k}.parquet"))
+        stream = streams.run_scans(spark, tables, out, files_per_batch=1)
+    schema = streams.change_schema(stream)
     book = ledger.inventory_ledger(tables.products, tables.receipt_lines, tables.invoice_lines)
-    batch = scans.build_carts(StoreTables(spark, source).scan_log, book)
-    assert sorted(live.collect()) == sorted(batch.collect())
-
-
-class FakeState:
-    """A stand-in for Spark's group state, enough to drive the cart fold by hand."""
-
-    def __init__(self, watermark_ms: int):
-        self.value, self.watermark_ms, self.timeout = None, watermark_ms, None
-
-    exists = property(lambda self: self.value is not None)
-    hasTimedOut = False
-    get = property(lambda self: self.value)
-
-    def getCurrentWatermarkMs(self):
-        return self.watermark_ms
-
-    def update(self, value):
-        self.value = value
-
-    def remove(self):
-        self.value = None
-
-    def setTimeoutTimestamp(self, ms):
-        self.timeout = ms
-
-
-def test_idle_carts_expire_and_late_events_wait():
-    fold = views.cart_state_function(gap_ms=60_000)
-    # Made-up events: cart a scans twice, the second scan arriving before the first in the batch.
-    events = pd.DataFrame({
-        "cart_id": ["a", "a"], "ts_us": [2_000_000, 1_000_000], "scan_id": [2, 1], "action": ["set_qty", "add"],
-        "key": ["k1", "k1"], "barcode": [None, "K1"], "q": [5, 2], "selling_price": [None, "1.00"],
-        "unit_cost": [None, "0.50"], "accepted": [False, True],
-    })
-    state = FakeState(watermark_ms=0)
-    (out,) = list(fold((0,), iter([events]), state))
-    assert out[["cart_id", "barcode", "qty", "status"]].values.tolist() == [["a", "K1", 5, "open"]]
-    state.watermark_ms = 10_000_000
-    (out,) = list(fold((0,), iter([]), state))
-    assert out[["cart_id", "barcode", "qty", "status"]].values.tolist() == [["a", "K1", 5, "expired"]]
-    assert not state.exists
+    full = StoreTables(spark, source).scan_log
+    live = views.scan_lookup_view(spark, f"{out}/scans", schema)
+    assert sorted(live.collect()) == sorted(scans.admit_scans(full, book).collect())
+    carts = views.cart_view(spark, f"{out}/scans", schema)
+    assert sorted(carts.drop("status").collect()) == sorted(scans.build_carts(full, book).collect())
+    assert {r.status for r in carts.collect()} == {"open", "expired"}
 
 
 def test_scan_lookup_stream_counts_a_redelivered_scan_once(spark):
