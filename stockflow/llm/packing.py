@@ -30,7 +30,7 @@ from stockflow.session import ship_package
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 40_000
-CACHED_RUNS = 300_000
+CACHED_RUNS = 1_000_000
 # Effort of the local search in one group: changes in all, and for each change how
 # many of the emptiest sequences may give and how many of the fullest may take.
 SEARCH_CHANGES = 5_000
