@@ -28,7 +28,7 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 # Shorter texts say too little about their distribution and are not judged by it.
-GUARD_WORDS = 150
+GUARD_WORDS = 200
 GUARD_CHARS = 400
 MAX_WORD_DISTANCE = 0.26
 MAX_CLASS_DISTANCE = 0.25
