@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from stockflow.llm.tables import stored
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a root, or is a root."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("low"), F.lit(0).alias("high")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("low"), F.lit(1).alias("high")))
+    uses = ends.groupBy("node").agg(F.sum("low").alias("low"), F.max("high").alias("high"))
+    return uses.filter("low > 1 OR (low = 1 AND high = 1)").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,8 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stored(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
-    before = _fingerprint(edges)
-    while before[0]:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         edges = (both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -33,9 +36,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = stored(
             met.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(low.select("a", F.col("least").alias("b")))
             .filter("a != b").distinct())
-        now = _fingerprint(edges)
-        if now == before:
-            break
-        before = now
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())

@@ -15,7 +15,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
-PAIRS_PER_MEMBER = 5
+PAIRS_PER_MEMBER = 64
+# Similar texts share at least this part of the sum of their shingle counts.
+SHARED_PART = SIMILARITY / (1 + SIMILARITY)
+ROUNDING = 1e-6
 
 
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,38 +108,64 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return met.filter(_jaccard(F.col("sa"), F.col("sb")) >= SIMILARITY).select("a", "b")
 
 
-def _untested(members: DataFrame, classes: DataFrame, tested: float | None) -> DataFrame:
-    """Members of the buckets that hold several classes, without those that have met all others.
+def _several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several classes, with their class."""
+    member = members.join(classes, "doc_id")
+    mixed_ones = member.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    return member.join(mixed_ones.select("bucket"), "bucket")
+
+
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """Buckets of texts by their rarest shingles: bucket, doc_id, n, rest, leads.
 
-    A bucket's first member leads, and about as many others as asked for, chosen
-    by the rank that their hash gives them. `tested` says how many have led so far.
+    With the shingles of each text ordered from rare to common, a pair shares none
+    before the first that it shares, so the `rest` from there on must be enough for
+    the similarity: SIMILARITY of a text's own n, and more for the shorter of the
+    two, which is said to lead. Texts with too many shingles of their own get no
+    bucket, however many others share a passage with them.
     """
-    member = members.join(classes, "doc_id")
-    sizes = member.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("first"), F.min("class").alias("low"), F.max("class").alias("high"))
+    items = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
+    counts = items.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1")
+    found = items.join(counts, "bucket").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "bucket"))).alias("found"))
+    ranked = found.select("doc_id", "n", F.size("found").alias("size"), F.posexplode(F.col("found")["bucket"]).alias("place", "bucket"))
+    ranked = ranked.select("bucket", "doc_id", "n", (F.col("size") - F.col("place")).alias("rest"))
+    return ranked.filter(F.col("rest") >= F.col("n") * SIMILARITY - ROUNDING).withColumn(
+        "leads", F.col("rest") >= F.col("n") * 2 * SHARED_PART - ROUNDING)
+
+
+def _unmet(members: DataFrame, classes: DataFrame, led: float) -> DataFrame:
+    """Members that may have a partner of another class, without those that have met all others.
+
+    About `led` members of each bucket have; their hash gives them their rank.
+    """
+    member = _several_classes(members, classes)
+    sizes = member.groupBy("bucket").agg(F.count_if("leads").alias("size")).filter("size > 0")
     share = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(7)), 33) / F.lit(float(1 << 31))
-    member = member.join(sizes.filter("low < high"), "bucket").select(
-        "bucket", "doc_id", "class", (F.col("doc_id") == F.col("first")).alias("is_first"), (share * F.col("size")).alias("rank"))
-    return member if tested is None else member.filter(~F.col("is_first") & (F.col("rank") >= tested))
+    member = member.join(sizes, "bucket").withColumn("rank", share * F.col("size")).drop("size")
+    return member.filter(~F.col("leads") | (F.col("rank") >= led))
 
 
-def _pairs_to_test(untested: DataFrame, leading: float) -> DataFrame:
-    """Pairs (a, b) of each bucket's leaders with its members of other classes."""
-    leaders = untested.filter(F.col("is_first") | (F.col("rank") < leading))
-    leaders = leaders.select("bucket", F.col("doc_id").alias("a"), F.col("class").alias("other"))
-    met = untested.join(leaders, "bucket").filter(F.col("class") != F.col("other"))
+def _pairs_to_test(unmet: DataFrame, leading: float) -> DataFrame:
+    """Pairs (a, b) of about `leading` members of each bucket with its members of other classes."""
+    leaders = unmet.filter(F.col("leads") & (F.col("rank") < leading)).select(
+        "bucket", F.col("doc_id").alias("a"), F.col("class").alias("other"), F.col("n").alias("na"), F.col("rest").alias("ra"))
+    met = unmet.join(leaders, "bucket").filter(F.col("class") != F.col("other"))
+    met = met.filter(F.least("rest", "ra") >= (F.col("n") + F.col("na")) * SHARED_PART - ROUNDING)
     return met.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
 
 
-def _pairs_left(untested: DataFrame) -> float:
-    """How many pairs of different classes share a bucket and were not compared."""
-    per_class = untested.groupBy("bucket", "class").agg(F.count("*").cast("double").alias("n"))
-    per_bucket = per_class.groupBy("bucket").agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("twice"))
-    return (per_bucket.agg(F.sum("twice")).first()[0] or 0.0) / 2
+def _pairs_left(unmet: DataFrame) -> float:
+    """How many pairs of different classes are left in the buckets."""
+    per_class = unmet.groupBy("bucket", "class").agg(
+        F.count("*").cast("double").alias("n"), F.count_if("leads").cast("double").alias("leads"))
+    per_bucket = per_class.groupBy("bucket").agg((F.sum("n") * F.sum("leads") - F.sum(F.col("n") * F.col("leads"))).alias("pairs"))
+    return per_bucket.agg(F.sum("pairs")).first()[0] or 0.0
 
 
 def _merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Classes (doc_id, class) after joining those that a link (a, b) connects."""
+    if links.isEmpty():
+        return classes
     ends = links.join(classes.select(F.col("doc_id").alias("a"), F.col("class").alias("ca")), "a")
     ends = ends.join(classes.select(F.col("doc_id").alias("b"), F.col("class").alias("cb")), "b")
     roots = connected_components(ends.select(F.col("ca").alias("a"), F.col("cb").alias("b")))
@@ -156,8 +184,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Texts with the same words are merged first. In each bucket of a band, one
     leader is compared with all members, which puts a large group of copies into
-    one class. More leaders follow while many pairs of different classes are left,
-    then those pairs are all compared, so no link between classes is missed.
+    one class. Texts that still share a bucket with another class meet again by
+    their rarest shingles. There, more leaders follow while many pairs of different
+    classes are left, then those pairs are all compared, so no link is missed.
     """
     ship_package(docs.sparkSession)
     texts = texts_of(docs)
@@ -166,24 +195,28 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     banded = sketches.join(firsts, "content").filter("doc_id = first").select("doc_id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    members = stored(banded.join(shared.select("bucket"), "bucket").distinct())
+    members = stored(banded.join(shared, "bucket").select("bucket", "doc_id", "low").distinct())
     wanted = stored(members.select("doc_id").distinct())
     sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<int>")
                        .dropDuplicates(["doc_id"]))
 
     classes = wanted.withColumn("class", F.col("doc_id"))
-    tested, leading = None, 0.0
-    while True:
-        pairs = stored(_pairs_to_test(_untested(members, classes, tested), leading))
-        classes = _merge_classes(classes, stored(_similar(pairs, sets)))
-        if leading == math.inf:
-            break
-        tested = leading
-        left = _pairs_left(_untested(members, classes, tested))
+    pairs = members.filter("low < doc_id").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct()
+    classes = _merge_classes(classes, stored(_similar(pairs, sets)))
+
+    unsettled = _several_classes(members, classes).select("doc_id").distinct()
+    members = stored(_rare_shingles(sets.join(unsettled, "doc_id", "left_semi")))
+    led, leading = 0.0, 4.0
+    while led < math.inf:
+        unmet = stored(_unmet(members, classes, led))
+        left = _pairs_left(unmet)
         if not left:
             break
         # Once few pairs are left for the number of members, all of them are compared.
-        leading = math.inf if left <= PAIRS_PER_MEMBER * members.count() else max(4.0, leading * 16)
+        if left <= PAIRS_PER_MEMBER * members.count():
+            leading = math.inf
+        classes = _merge_classes(classes, stored(_similar(_pairs_to_test(unmet, leading), sets)))
+        led, leading = leading, leading * 16
     merged = firsts.join(classes.withColumnRenamed("doc_id", "first"), "first", "left")
     merged = merged.select("content", "first", F.coalesce("class", "first").alias("class_id"))
     return sketches.select("doc_id", "content").join(merged, "content", "left").select(
