@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4
-PAIRS_PER_MEMBER = 64
+PAIRS_PER_MEMBER = 5
 # Similar texts share at least this part of the sum of their shingle counts.
 SHARED_PART = SIMILARITY / (1 + SIMILARITY)
 ROUNDING = 1e-6
@@ -121,7 +121,8 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
     With the shingles of each text ordered from rare to common, a pair shares none
     before the first that it shares, so the `rest` from there on must be enough for
     the similarity: SIMILARITY of a text's own n, and more for the shorter of the
-    two, which is said to lead. Texts with too many shingles of their own get no
+    two, which is said to lead. A text that doesn't lead needs enough of them for the
+    shortest one that does. Texts with too many shingles of their own get no
     bucket, however many others share a passage with them.
     """
     items = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
@@ -129,8 +130,11 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
     found = items.join(counts, "bucket").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "bucket"))).alias("found"))
     ranked = found.select("doc_id", "n", F.size("found").alias("size"), F.posexplode(F.col("found")["bucket"]).alias("place", "bucket"))
     ranked = ranked.select("bucket", "doc_id", "n", (F.col("size") - F.col("place")).alias("rest"))
-    return ranked.filter(F.col("rest") >= F.col("n") * SIMILARITY - ROUNDING).withColumn(
-        "leads", F.col("rest") >= F.col("n") * 2 * SHARED_PART - ROUNDING)
+    ranked = stored(ranked.filter(F.col("rest") >= F.col("n") * SIMILARITY - ROUNDING).withColumn(
+        "leads", F.col("rest") >= F.col("n") * 2 * SHARED_PART - ROUNDING))
+    shortest = ranked.filter("leads").groupBy("bucket").agg(F.min("n").alias("shortest"))
+    met = ranked.join(shortest, "bucket").filter(F.col("rest") >= (F.col("n") + F.col("shortest")) * SHARED_PART - ROUNDING)
+    return met.drop("shortest")
 
 
 def _unmet(members: DataFrame, classes: DataFrame, led: float) -> DataFrame:
