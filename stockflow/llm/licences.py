@@ -1,7 +1,7 @@
 """Find texts that are a known licence or licence notice, by digest.
 
 A text is brought into one canonical form (lower case, no punctuation, no
-copyright lines, one spelling) and its digest is looked up in a table of
+copyright statements, one spelling) and its digest is looked up in a table of
 known texts. Everything runs as DataFrame expressions.
 """
 
@@ -53,13 +53,26 @@ SPELLINGS = {
 }
 
 
+# Words that a licence text or notice begins with, and so end a copyright statement before it.
+OPENINGS = ("permission is hereby granted", "permission to use copy", "redistribution and use in source", "everyone is permitted to copy",
+            "this program is", "this library is", "licensed under", "released under", "this work is licensed", "mit license", "the mit license",
+            "isc license")
+_OPENING = rf"(?:{'|'.join(OPENINGS)})\b"
+# Both work on words with single spaces, so that line breaks make no difference.
+STATEMENT = rf"\b(?:copyright (?:c|year|yyyy|\d{{4}})|c \d{{4}})(?: \S+){{0,60}}?(?: (?={_OPENING}|all rights reserved$)|$)"
+HOLDER_LINE = rf"^((?:\S+ ){{0,12}}?)copyright (?:\S+ ){{1,60}}?(?={_OPENING})"
+
+
 def canonical(text: Column) -> Column:
-    """The canonical form of a text: words of lower-case letters and digits with one space between them."""
-    text = F.regexp_replace(text, r"(?im)^\W*(copyright\b|\(c\)|©).*$", "")
-    text = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """The canonical form of a text: words of lower-case letters and digits with one space between them.
+
+    Copyright statements are left out: the word with a sign or a year, or at the
+    start with only a name, up to the licence or the end of the text.
+    """
+    text = F.btrim(F.regexp_replace(F.lower(F.replace(text, F.lit("©"), F.lit(" c "))), r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return text
+    return F.btrim(F.regexp_replace(F.regexp_replace(text, STATEMENT, ""), HOLDER_LINE, "$1"))
 
 
 def known_digests(spark, known: tuple[tuple[str, str], ...] = KNOWN_TEXTS) -> DataFrame:
