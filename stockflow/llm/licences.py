@@ -7,10 +7,12 @@ known texts. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known texts by licence identifier: full texts where they are short, and the usual notices.
+# Known texts by licence identifier: two short texts and the usual notices here, the others in licence_texts.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -28,7 +30,26 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _full_texts() -> tuple[tuple[str, str], ...]:
+    """The texts in licence_texts, named by their files, also without what follows the terms (how to apply them)."""
+    found = []
+    for file in sorted(resources.files("stockflow.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        found.append((name, text))
+        terms, end, _ = text.partition(END_OF_TERMS)
+        if end:
+            found += [(name, terms), (name, terms + end)]
+        if name.startswith("BSD"):
+            clauses = name.split("-")[1]
+            found += [(name, f"{title}\n{text}") for title in (f"BSD {clauses}-Clause License", f"The BSD {clauses}-Clause License")]
+    return tuple(found)
+
+
 KNOWN_TEXTS = (
+    *_full_texts(),
     ("MIT", MIT),
     ("MIT", "MIT License\n" + MIT),
     ("MIT", "The MIT License (MIT)\n" + MIT),
@@ -49,7 +70,7 @@ KNOWN_TEXTS = (
 SPELLINGS = {
     "licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "organisation": "organization",
     "acknowledgement": "acknowledgment", "merchantibility": "merchantability", "copyright owner": "copyright holder",
-    "per cent": "percent", "whilst": "while", "wilful": "willful", "favour": "favor", "fulfil ": "fulfill ",
+    "https ": "http ", "per cent": "percent", "whilst": "while", "wilful": "willful", "favour": "favor", "fulfil ": "fulfill ",
 }
 
 
@@ -61,6 +82,10 @@ _OPENING = rf"(?:{'|'.join(OPENINGS)})\b"
 # Both work on words with single spaces, so that line breaks make no difference.
 STATEMENT = rf"\b(?:copyright (?:c|year|yyyy|\d{{4}})|c \d{{4}})(?: \S+){{0,60}}?(?: (?={_OPENING}|all rights reserved$)|$)"
 HOLDER_LINE = rf"^((?:\S+ ){{0,12}}?)copyright (?:\S+ ){{1,60}}?(?={_OPENING})"
+# BSD licences name their holder in the text, and number their clauses or not.
+HOLDER = (r"\b(neither the name of|software is provided by|in no event shall|software developed by) (?:\S+ ){1,15}?"
+          r"(nor the names of|(?:and|or) contributors|and its contributors)\b")
+CLAUSE = r"\b[1-4] (?=redistributions (?:of source|in binary)|all advertising materials|neither the name)"
 
 
 def canonical(text: Column) -> Column:
@@ -72,7 +97,9 @@ def canonical(text: Column) -> Column:
     text = F.btrim(F.regexp_replace(F.lower(F.replace(text, F.lit("©"), F.lit(" c "))), r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return F.btrim(F.regexp_replace(F.regexp_replace(text, STATEMENT, ""), HOLDER_LINE, "$1"))
+    for pattern, instead in ((STATEMENT, ""), (HOLDER_LINE, "$1"), (HOLDER, "$1 $2"), (CLAUSE, "")):
+        text = F.regexp_replace(text, pattern, instead)
+    return F.btrim(text)
 
 
 def known_digests(spark, known: tuple[tuple[str, str], ...] = KNOWN_TEXTS) -> DataFrame:
