@@ -9,8 +9,10 @@ and over) is not ordinary prose. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,12 @@ BLANK = r"[ \t-\r]+"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# Shorter texts say too little about their distribution and are not judged by it.
-GUARD_WORDS = 200
+# In texts of fewer words chance alone gives larger distances, so their limit is higher.
+STEADY_WORDS = 200
+# How far above the mean distance of chance prose may lie, in standard deviations, and how rarely it has no common word.
+CHANCE_DEVIATIONS = 3
+RARE = 0.001
+# Shorter texts say too little about their character classes and are not judged by them.
 GUARD_CHARS = 400
 MAX_WORD_DISTANCE = 0.26
 MAX_CLASS_DISTANCE = 0.25
@@ -83,6 +89,29 @@ def _distance(total: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), (total + 1) / 2))
 
 
+def _chance(shares: list[float], n: int) -> float:
+    """The largest squared distance that n words drawn with these shares are likely to have from them."""
+    q = np.array([s for s in [*shares, 1 - sum(shares)] if 0 < s < 1])[:, None]
+    k = np.arange(n + 1)
+    ways = np.array([math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) for i in k])
+    likely = np.exp(ways + k * np.log(q) + (n - k) * np.log1p(-q))
+    p = k / n
+    own = np.where(k > 0, p * np.log2(np.maximum(2 * p, 1e-300) / (p + q)), 0.0)
+    terms = (own + q * np.log2(2 * q / (p + q))) / 2
+    mean = (likely * terms).sum(1)
+    return float(mean.sum() + CHANCE_DEVIATIONS * math.sqrt(((likely * terms**2).sum(1) - mean**2).sum()))
+
+
+def _word_limits(references: list[list[float]]) -> tuple[list[float], int]:
+    """The distance limit for texts of 0 to STEADY_WORDS words, and from how many words on prose has a common word."""
+    if not references:
+        return [MAX_WORD_DISTANCE] * (STEADY_WORDS + 1), STEADY_WORDS
+    more = [max(_chance(shares, n) - _chance(shares, STEADY_WORDS) for shares in references) for n in range(1, STEADY_WORDS + 1)]
+    limits = [math.sqrt(MAX_WORD_DISTANCE**2 + max(0.0, x)) for x in more]
+    silent = max(math.log(RARE) / math.log1p(-min(sum(shares), 0.999)) for shares in references)
+    return [limits[0], *limits], min(STEADY_WORDS, math.ceil(silent))
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
     """Word, symbol and repetition counts of every row of docs (doc_id, text, lang), with the class counts."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -96,8 +125,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
         _repeated_lines(F.col("text")).alias("n_dup_lines"), _repeated_words(F.col("words")).alias("n_repeat_words"))
 
 
-def _word_distances(docs: DataFrame) -> DataFrame:
-    """doc_id and the distance of its common-word histogram to the nearest language reference."""
+def _word_distances(docs: DataFrame) -> tuple[DataFrame, list[list[float]]]:
+    """doc_id and the distance of its common-word histogram to the nearest language reference; and the references."""
     spark = docs.sparkSession
     known = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
     common = F.broadcast(spark.range(1).select(F.explode(F.array(*map(F.lit, known))).alias("word")))
@@ -111,7 +140,7 @@ def _word_distances(docs: DataFrame) -> DataFrame:
     found = counts.filter(F.col("lang").isin(*totals)).groupBy("lang", "word").agg(F.sum("n").alias("n")).collect()
     share = {(r.lang, r.word): r.n / totals[r.lang] for r in found}
     if not share:
-        return counts.select("doc_id", F.lit(0.0).alias("word_distance")).limit(0)
+        return counts.select("doc_id", F.lit(0.0).alias("word_distance")).limit(0), []
     languages = sorted({lang for lang, _ in share})
     table = F.broadcast(spark.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(w).alias("word"), *[F.lit(float(share.get((lang, w), 0.0))).alias(f"in_{lang}") for lang in languages])
@@ -122,7 +151,8 @@ def _word_distances(docs: DataFrame) -> DataFrame:
     other = F.greatest(F.lit(0.0), 1 - F.col("p"))
     distances = [_distance(F.col(f"in_{lang}") + _divergence(other, F.lit(1 - sum(v for (x, _), v in share.items() if x == lang))))
                  for lang in languages]
-    return sums.select("doc_id", (F.least(*distances) if len(distances) > 1 else distances[0]).alias("word_distance"))
+    references = [[v for (x, _), v in share.items() if x == lang] for lang in languages]
+    return sums.select("doc_id", (F.least(*distances) if len(distances) > 1 else distances[0]).alias("word_distance")), references
 
 
 def _class_distance(counts: DataFrame) -> DataFrame:
@@ -151,15 +181,18 @@ def judge_distributions(docs: DataFrame) -> DataFrame:
 
     base_failed: fewer than MIN_WORDS words, or over MAX_REPEAT_PERCENT percent of
     them in repeated runs. Of the others, `kept` is false if either distance to the nearest
-    reference is over its limit and the text is long enough to be judged. Null text
+    reference is over its limit. The limit for words is higher for short texts, by
+    what chance adds at their length; classes are judged from GUARD_CHARS on. Null text
     counts as empty. Texts in languages without a word list are compared with the
     references there are. Rows that repeat a doc_id share their word distance.
     """
     counts = stored(text_counts(docs))
-    words = _word_distances(docs)
+    words, references = _word_distances(docs)
+    limits, silent = _word_limits(references)
     judged = _class_distance(counts).join(words, "doc_id", "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    # A text without any common word differs from each reference in all of them.
-    far = (F.col("n_words") >= GUARD_WORDS) & (F.coalesce("word_distance", F.lit(1.0)) > MAX_WORD_DISTANCE)
+    limit = F.get(F.array(*map(F.lit, limits)), F.least("n_words", F.lit(STEADY_WORDS)).cast("int"))
+    # A text without any common word has no distance.
+    far = F.when(F.col("word_distance").isNull(), F.col("n_words") >= silent).otherwise(F.col("word_distance") > limit)
     odd = (F.col("n_chars") >= GUARD_CHARS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)
     return judged.withColumn("base_failed", failed).withColumn("kept", ~(failed | far | odd))
