@@ -13,7 +13,6 @@ import itertools
 import math
 import os
 from bisect import bisect_left
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,11 +30,6 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 40_000
 CACHED_RUNS = 1_000_000
-# Effort of the local search in one group: changes in all, and for each change how
-# many of the emptiest sequences may give and how many of the fullest may take.
-SEARCH_CHANGES = 5_000
-SEARCH_SOURCES = 50
-SEARCH_PARTNERS = 64
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -148,59 +142,74 @@ class Bins:
             self.rooms |= 1 << self.size
         self.put(b, piece)
 
-    def _fullest(self, most: int) -> Iterator[int]:
-        """Sequences with some room but at most `most`, the fullest first."""
-        rest = self.rooms & ((1 << (most + 1)) - 2)
-        while rest:
-            room = (rest & -rest).bit_length() - 1
-            yield from self.by_room[room]
-            rest &= rest - 1
-
-    def _emptiest(self) -> Iterator[int]:
-        """Sequences with pieces and some room, the emptiest first."""
-        rest = self.rooms & ((1 << self.size) - 2)
-        while rest:
-            room = rest.bit_length() - 1
-            yield from self.by_room[room]
-            rest ^= 1 << room
-
-    def _swap(self, source: int, give: tuple[tuple[int, int], ...], partners: list[int]) -> bool:
-        """Give `give` from source for one smaller piece of a fuller sequence with room for the difference."""
-        total = sum(p[0] for p in give)
-        for b in partners:
-            items = self.pieces[b]
-            k = bisect_left(items, (total - self.room[b], -1))
-            if k < len(items) and items[k][0] < total:
-                back = items[k]
-                self.take(b, back)
-                for p in give:
-                    self.take(source, p)
-                    self.put(b, p)
-                self.put(source, back)
-                return True
-        return False
+    def _shift(self, piece: tuple[int, int], source: int, target: int) -> None:
+        self.take(source, piece)
+        self.put(target, piece)
+        self.holder[self.number[piece]] = target
+        self.left[[source, target]] = self.room[source], self.room[target]
+
+    def _swap(self, source: int) -> bool:
+        """Give one or two pieces of source for a smaller one of any other sequence, if that gains."""
+        room, items = self.room[source], self.pieces[source]
+        left = self.left[self.holder]
+        # A piece can be had for `least` to `left` tokens more than it has.
+        least = np.maximum(1, left - room + 1)
+        others = np.flatnonzero((least <= left) & (self.holder != source))
+        length, least, left = self.length[others], least[others], left[others]
+        opened = np.bincount(length + least, minlength=self.size + 2)
+        closed = np.bincount(length + left + 1, minlength=self.size + 2)
+        wanted = np.cumsum(opened - closed) > 0
+        own = np.array([n for n, _ in items])
+        give = np.flatnonzero(wanted[own])[-1:].tolist()
+        if not give:
+            first, second = np.triu_indices(len(own), 1)
+            totals = own[first] + own[second]
+            fits = np.flatnonzero(wanted[totals])
+            if not len(fits):
+                return False
+            best = fits[totals[fits].argmax()]
+            give = [first[best], second[best]]
+        given = [items[k] for k in give]
+        more = sum(n for n, _ in given) - length
+        gain = np.where((more >= least) & (more <= left), more * (more + room - left), 0)
+        k = others[gain.argmax()]
+        target = int(self.holder[k])
+        back = self.all[k]
+        self.take(target, back)
+        for piece in given:
+            self._shift(piece, source, target)
+        self.put(source, back)
+        self.holder[k] = source
+        self.left[source] = self.room[source]
+        return True
 
     def _improve(self, source: int) -> bool:
-        """One change that moves tokens from source to a sequence at least as full, if there is any."""
-        items = self.pieces[source][::-1]
-        for piece in items:
+        """One change that takes tokens from source and raises the sum of squared fills, if there is any."""
+        for piece in self.pieces[source][::-1]:
             b = self.best(piece[0], other_than=source)
-            if b is not None and self.room[b] <= self.room[source]:
-                self.take(source, piece)
-                self.put(b, piece)
+            if b is not None and piece[0] > self.room[b] - self.room[source]:
+                self._shift(piece, source, b)
                 return True
-        partners = [b for b in itertools.islice(self._fullest(self.room[source]), SEARCH_PARTNERS) if b != source]
-        return any(self._swap(source, (p,), partners) for p in items) or any(
-            self._swap(source, pair, partners) for pair in itertools.combinations(items, 2))
+        return self._swap(source)
 
     def search(self) -> None:
-        """Change places while that gains and fewer sequences may be possible."""
+        """Change places until no change gains or fewer sequences are impossible."""
         fewest = fewest_sequences([n for items in self.pieces for n, _ in items], self.size)
-        for _ in range(SEARCH_CHANGES):
-            if len(self.pieces) - len(self.by_room[self.size]) <= fewest:
-                return
-            if not any(self._improve(b) for b in list(itertools.islice(self._emptiest(), SEARCH_SOURCES))):
-                return
+        if len(self.pieces) - len(self.by_room[self.size]) <= fewest:
+            return
+        self.all = [piece for items in self.pieces for piece in items]
+        self.number = {piece: k for k, piece in enumerate(self.all)}
+        self.length = np.array([n for n, _ in self.all])
+        self.holder = np.repeat(np.arange(len(self.pieces)), [len(items) for items in self.pieces])
+        self.left = np.array(self.room)
+        changed = True
+        while changed:
+            changed = False
+            for b in [b for room in range(self.size - 1, 0, -1) for b in self.by_room[room]]:
+                while 0 < self.room[b] < self.size and self._improve(b):
+                    changed = True
+                    if len(self.pieces) - len(self.by_room[self.size]) <= fewest:
+                        return
 
 
 def fewest_sequences(lengths: list[int], size: int) -> int:
