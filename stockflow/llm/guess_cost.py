@@ -25,9 +25,10 @@ KINDS = ("assign", "access", "hex", "password")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
+# Before a colon or an equals sign the key word may be part of a name, as in DB_PASSWORD or secret_access_key.
 CREDENTIAL = re.compile(
-    r"""\b(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|credentials?|login|passwort|contraseña|mot de passe)\b"""
-    r"""["']?\s{0,3}(?:is|[:=])\s{0,3}["']?([^\s"'<>]{6,})""", re.IGNORECASE)
+    r"""(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|credential|login|passwort|contraseña|mot de passe)"""
+    r"""(?:[\w-]{0,40}["']?\s{0,3}[:=]|(?<=\w)s?\b["']?\s{0,3}is\b)\s{0,3}["']?([^\s"'<>]{6,})""", re.IGNORECASE)
 # Texts without any of these have nothing to find.
 LIKELY = (r"(?i)AKIA[A-Z0-9]|[0-9a-f]{16}|password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|credential|login"
           r"|passwort|contraseña|mot de passe")
