@@ -7,6 +7,8 @@ so of a passage that many documents share only the first occurrence stays.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import re
 import zlib
 
@@ -22,7 +24,8 @@ from stockflow.session import ship_package
 
 RUN_SENTENCES = 3
 RUN_WORDS = 12
-LONG_SENTENCE_WORDS = 20
+LONG_SENTENCE_WORDS = 8
+CUT_WINDOW = 6
 _BASE = 0x9E3779B97F4A7C15
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]*\s*")
 _WORD = re.compile(r"\s*\S+\s*")
@@ -31,24 +34,29 @@ _WORD = re.compile(r"\s*\S+\s*")
 def sentences(text: str) -> list[str]:
     """Split text into sentences that together are the text.
 
-    A sentence of more than LONG_SENTENCE_WORDS words is also cut after words
-    chosen by their hash, so a passage is cut alike wherever it begins.
+    A sentence of more than LONG_SENTENCE_WORDS words is also cut after each word
+    whose hash is the least of some CUT_WINDOW words in a row. So a passage is cut alike
+    wherever it begins, and any 50 words hold a whole span.
     """
     found = []
     for sentence in _SENTENCE.findall(text)[:-1]:
-        if sentence.count(" ") < LONG_SENTENCE_WORDS:
+        words = _WORD.findall(sentence)
+        if len(words) <= LONG_SENTENCE_WORDS:
             found.append(sentence)
             continue
-        start = 0
-        for word in _WORD.finditer(sentence):
-            if zlib.crc32(word[0].strip().lower().encode()) & 7 == 0:
-                found.append(sentence[start:word.end()])
-                start = word.end()
-        if start < len(sentence):
-            found.append(sentence[start:])
+        # The place in the lower bits makes equal words differ: the last of them is the least.
+        values = [(_hash(word.strip().lower()) << 32) - k for k, word in enumerate(words)]
+        least = set(map(min, *(values[k:] for k in range(CUT_WINDOW))))
+        cuts = [k for k, value in enumerate(values, 1) if value in least]
+        found += ["".join(words[i:j]) for i, j in itertools.pairwise([0, *cuts, len(words)]) if i < j]
     return found
 
 
+@functools.lru_cache(maxsize=1 << 17)
+def _hash(word: str) -> int:
+    return zlib.crc32(word.encode())
+
+
 def _runs(texts: list[str | None]) -> tuple[np.ndarray, ...]:
     """Text number, first sentence, length and hash of every run, and whether the text had it before."""
     hashes, words, counts = [], [], []
