@@ -25,6 +25,8 @@ from stockflow.session import ship_package
 MASKS = ("11101011", "1101001011", "110010100111")
 MIN_SCORE = 12
 MISMATCH = 2
+# A copy of a whole item counts from this share of equal words on, however short the item is.
+WHOLE_SHARE = 0.8
 BLOCK_BYTES = 32 << 20
 OVERLAP_SCHEMA = "item_id long, start long, n_words long, n_equal long"
 
@@ -76,6 +78,8 @@ class SeedIndex:
                 begin = int(total[:stop].argmin())
                 yield (int(text), self.ids[item], int(first + begin - offsets[text]), stop - begin,
                        int(equal[begin:stop].sum()))
+            elif last - first == end - start and equal.sum() >= WHOLE_SHARE * len(equal):
+                yield int(text), self.ids[item], int(first - offsets[text]), len(equal), int(equal.sum())
 
 
 def _seeds(offsets: np.ndarray, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -105,7 +109,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row per document row and shared passage: doc_id, item_id, the passage's
     first word in the document, its length and how many of its words are equal.
     A passage counts if equal words less twice the differing ones reach
-    MIN_SCORE. Null and empty texts, and items of fewer words, share nothing;
+    MIN_SCORE, or if it is a whole item with WHOLE_SHARE of its words equal. Null and
+    empty texts, and items with fewer words than the shortest mask, share nothing;
     repeated document rows are each reported.
     """
     spark = docs.sparkSession
