@@ -153,12 +153,12 @@ def _write(spark: SparkSession, references: DataFrame, old: str | None, new: str
 def insert_documents(docs: DataFrame, old: str | None, new: str) -> str:
     """Write to folder `new` the index `old` (None: an empty one) with docs (doc_id, text) added.
 
-    A document that is in the index already keeps its old lines as well. Rows
-    without a doc_id are ignored.
+    A document that is in the index already keeps its old lines as well. Rows that
+    repeat a doc_id are one document; those without one are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    references = texts_of(docs).filter("doc_id IS NOT NULL").mapInArrow(_references, "line binary, doc_id long")
+    references = texts_of(docs).filter("doc_id IS NOT NULL").mapInArrow(_references, "line binary, doc_id long").distinct()
     if old:
         known = spark.read.parquet(f"{old}/references")
         references = known.unionByName(references.join(known, ["line", "doc_id"], "left_anti"))
