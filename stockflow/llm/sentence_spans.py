@@ -45,7 +45,7 @@ def sentences(text: str) -> list[str]:
             found.append(sentence)
             continue
         # The place in the lower bits makes equal words differ: the last of them is the least.
-        values = [(_hash(word.strip().lower()) << 32) - k for k, word in enumerate(words)]
+        values = [(value << 32) - k for k, value in enumerate(map(_hash, sentence.lower().split()))]
         least = set(map(min, *(values[k:] for k in range(CUT_WINDOW))))
         cuts = [k for k, value in enumerate(values, 1) if value in least]
         found += ["".join(words[i:j]) for i, j in itertools.pairwise([0, *cuts, len(words)]) if i < j]
