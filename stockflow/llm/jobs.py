@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import decontamination, divergence, guess_cost, licences, line_index, near_duplicates, packing, sentence_spans, toxicity
+from stockflow.llm import (decontamination, divergence, guess_cost, licences, line_index, near_duplicates, packing, pair_grammar,
+                           pivot_clusters, sentence_spans, toxicity)
 from stockflow.session import work_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+VECTOR_SIZE = 64
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -100,3 +102,15 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts of all documents and a digest of the text that is left without shared lines."""
     cleaned = without_shared_lines(_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every whole vector among the embeddings."""
+    return pivot_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"), VECTOR_SIZE)
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and checksums of all documents, read back from the compressed files they were written to."""
+    folder = f"{work_root(spark, 'token-files')}/ids"
+    pair_grammar.write_token_files(_table(spark, tables_dir, "documents"), folder, tokenizer_path())
+    return pair_grammar.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

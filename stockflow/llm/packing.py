@@ -8,74 +8,38 @@ fills, so room gathers in few sequences until some are empty.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
-import os
 from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.llm.tables import stored, texts_of
+from stockflow.llm.token_ids import encode_texts
 from stockflow.llm.words import portions
 from stockflow.session import ship_package
 
 SEQUENCE_TOKENS = 4096
-END_ID = 1
 GROUP_PIECES = 40_000
-CACHED_RUNS = 1_000_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
-@functools.lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
-
-
-def _encoded(runs: list[str], path: str) -> list[bytes]:
-    """The ids of each run of characters, as little-endian 32-bit numbers."""
-    tokenizer, known = _tokenizer(path)
-    if len(known) > CACHED_RUNS:
-        known.clear()
-    new = [run for run in runs if run not in known]
-    for start in range(0, len(new), 10_000):
-        part = new[start:start + 10_000]
-        for run, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-            known[run] = np.array(found.ids, "<u4").tobytes()
-    return [known[run] for run in runs]
-
-
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Token ids of every document (doc_id, text), an end id after each, cut into pieces of `size`.
 
-    The tokenizer must treat white space as a boundary that leaves no token:
-    then each distinct run of other characters is encoded once per task and
-    the ids are the same as for the whole text. Null text counts as empty and
-    gives one piece with the end id alone. `ids` holds little-endian 32-bit ids.
+    Null text counts as empty and gives one piece with the end id alone. `ids`
+    holds little-endian 32-bit ids.
     """
     ship_package(docs.sparkSession)
 
     def encode(batches):
         for part in portions(batches):
-            runs = pc.ascii_split_whitespace(pc.fill_null(part.column("text"), ""))
-            coded = runs.flatten().dictionary_encode()
-            table = [np.array([END_ID], "<u4").tobytes(), *_encoded(coded.dictionary.to_pylist(), tokenizer_path)]
-            lengths = np.fromiter(map(len, table), np.int64, len(table)) // 4
-            starts = np.cumsum(lengths) - lengths
-            codes = np.insert(np.asarray(coded.indices).astype(np.int64) + 1, np.asarray(runs.offsets)[1:], 0)
-            n = lengths[codes]
-            ends = np.cumsum(n)
-            ids = np.frombuffer(b"".join(table), "<u4")[np.arange(ends[-1]) - np.repeat(ends - n - starts[codes], n)]
-            last = ends[np.asarray(runs.offsets)[1:] + np.arange(part.num_rows)]
+            ids, last = encode_texts(part.column("text"), tokenizer_path)
             first = np.concatenate([[0], last[:-1]])
             pieces = -(-(last - first) // size)
             doc = np.repeat(np.arange(part.num_rows), pieces)
