@@ -13,19 +13,20 @@ import argparse
 import inspect
 import sys
 
-from stockflow.plans import catalogue, exports, intake, maintenance, reporting, streams, tills
+from stockflow.plans import catalogue, exports, history, intake, maintenance, reporting, streams, tills
 from stockflow.session import build_session
 
-MODULES = [reporting, catalogue, intake, maintenance, tills, exports, streams]
+MODULES = [reporting, catalogue, intake, maintenance, tills, exports, history, streams]
 
 
 def jobs() -> dict:
-    """Public functions of the plan modules whose first two parameters are (spark, tables_dir)."""
+    """Public functions of the plan modules from (spark, tables_dir) to a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+            signature = inspect.signature(fn)
+            is_job = list(signature.parameters)[:2] == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame"
+            if fn.__module__ == module.__name__ and not name.startswith("_") and is_job:
                 found[name] = fn
     return found
 

@@ -36,6 +36,18 @@ def to_money(c: Column) -> Column:
     return F.round(c, 2).try_cast(MONEY)
 
 
+def typed_int(c: Column | str) -> Column:
+    """The leading integer of a text, 0 if there is none; null if it doesn't fit an int."""
+    digits = F.regexp_extract(F.coalesce(_col(c), F.lit("")), _INT_RE, 1)
+    return F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("int"))
+
+
+def typed_money(c: Column | str) -> Column:
+    """The leading decimal number of a text in cents, 0 if there is none; null if it doesn't fit money."""
+    number = F.regexp_extract(F.coalesce(_col(c), F.lit("")), _DEC_RE, 1)
+    return F.when(number == "", F.lit(0).cast(MONEY)).otherwise(to_money(number.try_cast("decimal(38,10)")))
+
+
 def scan_quantity(c: Column | str) -> Column:
     """Quantity of a scan or cart edit: the leading integer, 1 when 0, absent or unreadable."""
     q = leading_int(c)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.text import match_key
 from stockflow.sources.schemas import MONEY_SUM
 
 
@@ -20,6 +21,17 @@ def count_sum(c: Column | str) -> Column:
     return F.coalesce(F.sum(col.cast("long")), F.lit(0)).cast("long")
 
 
+def name_groups(groups: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Replace the text key of grouped rows by the first spelling of the group by code point.
+
+    The least text of a group can't be kept in a hash aggregate and would have
+    all rows sorted, so spellings are made distinct first, which leaves few.
+    """
+    spellings = rows.select(column).distinct().groupBy(match_key(column).alias("_key")).agg(F.min(column).alias(column))
+    named = groups.join(spellings, F.col("key").eqNullSafe(F.col("_key")))
+    return named.select(column, *[c for c in groups.columns if c != "key"])
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first k rows in a total order, numbered from 1.
 

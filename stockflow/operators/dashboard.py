@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import day_label
-from stockflow.functions.text import group_label, match_key
-from stockflow.operators.common import money_sum, rank_rows, stack_rows, top_k
+from stockflow.functions.text import match_key
+from stockflow.operators.common import money_sum, name_groups, rank_rows, stack_rows, top_k
 from stockflow.operators.ledger import INVENTORY_LEDGER_SQL
 
 
@@ -86,17 +86,18 @@ def category_report(invoice_lines: DataFrame) -> DataFrame:
     Categories group under the shared text key; a null category is its own
     group. An invoice spanning two categories counts in both.
     """
-    grouped = (
-        invoice_lines.groupBy(match_key("category").alias("key"))
-        .agg(
-            group_label("category").alias("category"),
-            money_sum("total_sales").alias("total_sales"),
-            money_sum("total_cost").alias("total_cost"),
-            money_sum("profit").alias("total_profit"),
-            F.count_distinct("invoice_no").alias("transactions"),
-        )
-        .drop("key")
+    per_invoice = invoice_lines.groupBy(match_key("category").alias("key"), "invoice_no").agg(
+        money_sum("total_sales").alias("total_sales"),
+        money_sum("total_cost").alias("total_cost"),
+        money_sum("profit").alias("total_profit"),
+    )
+    sums = per_invoice.groupBy("key").agg(
+        money_sum("total_sales").alias("total_sales"),
+        money_sum("total_cost").alias("total_cost"),
+        money_sum("total_profit").alias("total_profit"),
+        F.count(F.lit(1)).alias("transactions"),
     )
+    grouped = name_groups(sums, invoice_lines, "category")
     return rank_rows(grouped, [F.desc("total_sales"), F.asc_nulls_first("category")])
 
 

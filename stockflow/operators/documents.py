@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.operators.common import count_sum, money_sum, top_k
-from stockflow.operators.sequencing import number_within
+from stockflow.session import materialize
 from stockflow.sources.schemas import SETTING_DEFAULTS, SETTING_KEYS
 
 
@@ -56,14 +56,11 @@ def invoice_detail(invoice_lines: DataFrame, staff: DataFrame, invoice_no: str |
     lines = invoice_lines
     if invoice_no is not None:
         lines = lines.filter(F.col("invoice_no") == F.lit(invoice_no))
-    numbered = number_within(
-        lines.select("id", "invoice_no", "barcode", "item_name", "qty_sold", "selling_price",
-                     "total_sales", "profit", "cashier_id"),
-        ["invoice_no"], [F.asc("id")], "line_no",
-    )
+    place = F.row_number().over(Window.partitionBy("invoice_no").orderBy("id"))  # an invoice has few lines
+    numbered = lines.withColumn("line_no", place)
     named = numbered.join(staff_names(staff, "cashier_id", "cashier_name"), "cashier_id", "left")
     return named.select(
-        "id", "invoice_no", F.col("line_no").cast("int").alias("line_no"), "barcode", "item_name",
+        "id", "invoice_no", "line_no", "barcode", "item_name",
         "qty_sold", "selling_price", "total_sales", "profit", "cashier_name",
     )
 
@@ -130,18 +127,21 @@ def invoice_number_audit(invoice_lines: DataFrame) -> DataFrame:
     and created_at), with document, line, cashier and duplicate-line counts.
 
     Duplicates are lines beyond the first among lines equal in every field but
-    id and created_at; they are counted per (number, content) and summed.
+    id and created_at; they are counted per (number, content) and summed. Only the
+    lines of numbers with two posting times are looked at in full.
     """
     content = ["date", "barcode", "item_name", "category", "qty_sold", "selling_price",
                "unit_cost", "cashier_id"]
-    per_number = invoice_lines.groupBy("invoice_no").agg(
+    times = invoice_lines.groupBy("invoice_no").agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
+    reused = times.filter("_first < _last").select("invoice_no")
+    lines = materialize(invoice_lines.join(reused, "invoice_no", "left_semi").select("invoice_no", "created_at", *content))
+    per_number = lines.groupBy("invoice_no").agg(
         F.count_distinct("created_at").alias("documents"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("cashier_id").alias("cashiers"),
-    ).filter(F.col("documents") > 1)
+    )
     dupes = (
-        invoice_lines.join(per_number.select("invoice_no"), "invoice_no", "left_semi")
-        .groupBy("invoice_no", *content)
+        lines.groupBy("invoice_no", *content)
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("invoice_no")
         .agg(F.sum(F.col("_n") - 1).cast("long").alias("duplicate_lines"))

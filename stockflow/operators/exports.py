@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.numbers import count_text, money_text
 from stockflow.functions.text import html_escape, strip_form
 from stockflow.operators.documents import staff_names, store_profile
-from stockflow.operators.sequencing import number_within
 
 
 def display_text(c: str) -> Column:
@@ -40,68 +39,48 @@ def write_report(report: DataFrame, folder: str) -> dict[str, str]:
     return paths
 
 
+def _columns(qty: Column, each: Column, amount: Column, text: Column) -> Column:
+    """One printed row: three right-aligned columns, then text of any length."""
+    return F.concat(F.lpad(qty, 6, " "), F.lpad(each, 14, " "), F.lpad(amount, 14, " "), F.lit("  "), text)
+
+
 def render_slips(invoice_lines: DataFrame, staff: DataFrame, settings: DataFrame,
                  as_of: dt.date, symbol: str = "₱") -> DataFrame:
-    """Printable slips, one row per printed line: (invoice_no, line_no, text).
-
-    A slip is its rows in line_no order. Header: store name ('My Store' if
-    unset or empty), invoice number, the first line's posting time and its
-    cashier ('N/A' if none). Then, per sale line in id order, its name and
-    'qty x price  amount'. Footer: unit count, total and the year of
-    as_of with the store name.
-
-    No invoice is gathered into one value: header and footer come from
-    per-invoice aggregates, item rows from the lines numbered within their
-    invoice, so an invoice number reused across many documents is spread over
-    many tasks like any other group.
+    """Printable slips as a table of prices, one row per printed line: (invoice_no, line_no, text).
+
+    Under the number and time of the sale stand column heads and one row per
+    sale line in id order. The sums of units and amounts follow in the same columns. The
+    last row says who sold it, where and in which year. The time and cashier are those of the
+    first line; what is unknown is left out.
     """
     store = store_profile(settings).first()["store_name"]
 
-    def money(c: Column) -> Column:
+    def money(c: str) -> Column:
         return money_text(c, symbol)
 
     per_invoice = invoice_lines.groupBy("invoice_no").agg(
-        F.min_by("created_at", "id").alias("_created_at"),
-        F.min_by("cashier_id", "id").alias("_cashier_id"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum(F.col("qty_sold").cast("long")).alias("_units"),
-        F.sum("total_sales").cast("decimal(22,2)").alias("_total"),
+        F.min_by("created_at", "id").alias("at"),
+        F.min_by("cashier_id", "id").alias("cashier_id"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("qty_sold").cast("long")).alias("units"),
+        F.sum("total_sales").cast("decimal(22,2)").alias("total"),
     )
-    named = per_invoice.join(staff_names(staff, "_sid", "_cashier"), F.col("_cashier_id") == F.col("_sid"), "left")
-    header = [
-        F.lit(store),
-        F.concat(F.lit("No. "), F.col("invoice_no")),
-        F.concat(F.lit("Sold "), F.coalesce(F.date_format("_created_at", "yyyy-MM-dd HH:mm"), F.lit("at an unknown time"))),
-        F.concat(F.lit("Served by "), F.coalesce(F.col("_cashier"), F.lit("N/A"))),
-    ]
-    footer = [
-        F.concat(F.lit("Units "), F.coalesce(F.col("_units"), F.lit(0)).cast("string")),
-        F.concat(F.lit("To pay "), money(F.col("_total"))),
-        F.lit(f"{as_of.year} {store}"),
-    ]
-    head = named.select(
-        "invoice_no",
-        F.posexplode(F.array(*header)).alias("_i", "text"),
-    ).select("invoice_no", (F.col("_i") + 1).cast("long").alias("line_no"), "text")
-    foot = named.select(
-        "invoice_no", "_lines",
-        F.posexplode(F.array(*footer)).alias("_i", "text"),
-    ).select(
-        "invoice_no", (F.lit(len(header) + 1) + 2 * F.col("_lines") + F.col("_i")).cast("long").alias("line_no"), "text"
-    )
-    numbered = number_within(
-        invoice_lines.select("id", "invoice_no", "item_name", "qty_sold", "selling_price", "total_sales"),
-        ["invoice_no"], [F.col("id")], "_p",
+    named = per_invoice.join(staff_names(staff, "cashier_id", "cashier"), "cashier_id", "left")
+    empty = F.lit("")
+
+    def printed(line_no: Column, text: Column) -> Column:
+        return F.struct(line_no.cast("long").alias("line_no"), text.alias("text"))
+
+    around = F.array(
+        printed(F.lit(1), F.concat_ws("  ", "invoice_no", F.date_format("at", "yyyy-MM-dd HH:mm"))),
+        printed(F.lit(2), _columns(F.lit("Qty"), F.lit("Each"), F.lit("Amount"), F.lit("Item"))),
+        printed(F.col("lines") + 3, _columns(F.col("units").cast("string"), empty, money("total"), F.lit("Sum"))),
+        printed(F.col("lines") + 4, F.concat_ws(", ", "cashier", F.lit(store), F.lit(str(as_of.year)))),
     )
-    items = numbered.select(
-        "invoice_no", "_p",
-        F.posexplode(F.array(
-            F.coalesce(F.col("item_name"), F.lit("")),
-            F.concat(F.lit("  "), F.col("qty_sold").cast("string"), F.lit(" x "), money(F.col("selling_price")),
-                     F.lit("  "), money(F.col("total_sales"))),
-        )).alias("_i", "text"),
-    ).select("invoice_no", (F.lit(len(header) - 1) + 2 * F.col("_p") + F.col("_i")).cast("long").alias("line_no"), "text")
-    return head.unionByName(items).unionByName(foot)
+    place = F.row_number().over(Window.partitionBy("invoice_no").orderBy("id"))  # an invoice has few lines
+    items = invoice_lines.select("invoice_no", (place + 2).cast("long").alias("line_no"), _columns(
+        F.col("qty_sold").cast("string"), money("selling_price"), money("total_sales"), F.coalesce("item_name", empty)).alias("text"))
+    return named.select("invoice_no", F.inline(around)).unionByName(items)
 
 
 EXPORT_REPORT_SQL_TEMPLATE = r"""
@@ -133,19 +112,15 @@ WITH store AS (
   FROM invoice_lines GROUP BY invoice_no
 ), named AS (
   SELECT inv.*, s.name AS cashier FROM inv LEFT JOIN staff s ON s.id = inv.f.k
-), items AS (
-  SELECT invoice_no, item_name, qty_sold, selling_price, total_sales,
-         row_number() OVER (PARTITION BY invoice_no ORDER BY id) AS p
-  FROM invoice_lines
+), printed AS (
+  SELECT invoice_no, 1 AS line_no, concat_ws('  ', invoice_no, strftime(f.c, '%Y-%m-%d %H:%M')) AS text FROM named
+  UNION ALL SELECT invoice_no, 2, '   Qty          Each        Amount  Item' FROM named
+  UNION ALL SELECT invoice_no, 2 + row_number() OVER (PARTITION BY invoice_no ORDER BY id),
+                   lpad(CAST(qty_sold AS VARCHAR), 6, ' ') || lpad('₱' || format('{{:,.2f}}', selling_price), 14, ' ')
+                   || lpad('₱' || format('{{:,.2f}}', total_sales), 14, ' ') || '  ' || coalesce(item_name, '') FROM invoice_lines
+  UNION ALL SELECT invoice_no, 3 + n, lpad(CAST(units AS VARCHAR), 6, ' ') || repeat(' ', 14)
+                   || lpad('₱' || format('{{:,.2f}}', total), 14, ' ') || '  Sum' FROM named
+  UNION ALL SELECT invoice_no, 4 + n, concat_ws(', ', cashier, (SELECT name FROM store), '{year}') FROM named
 )
-SELECT invoice_no, CAST(1 AS BIGINT) AS line_no, (SELECT name FROM store) AS text FROM named
-UNION ALL SELECT invoice_no, 2, 'No. ' || invoice_no FROM named
-UNION ALL SELECT invoice_no, 3, 'Sold ' || coalesce(strftime(f.c, '%Y-%m-%d %H:%M'), 'at an unknown time') FROM named
-UNION ALL SELECT invoice_no, 4, 'Served by ' || coalesce(cashier, 'N/A') FROM named
-UNION ALL SELECT invoice_no, 3 + 2 * p, coalesce(item_name, '') FROM items
-UNION ALL SELECT invoice_no, 4 + 2 * p, '  ' || CAST(qty_sold AS VARCHAR) || ' x ₱' || format('{{:,.2f}}', selling_price)
-                                        || '  ₱' || format('{{:,.2f}}', total_sales) FROM items
-UNION ALL SELECT invoice_no, 5 + 2 * n, 'Units ' || CAST(coalesce(units, 0) AS VARCHAR) FROM named
-UNION ALL SELECT invoice_no, 6 + 2 * n, 'To pay ₱' || format('{{:,.2f}}', total) FROM named
-UNION ALL SELECT invoice_no, 7 + 2 * n, '{year} ' || (SELECT name FROM store) FROM named
+SELECT invoice_no, CAST(line_no AS BIGINT) AS line_no, text FROM printed
 """

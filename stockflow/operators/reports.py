@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.dates import day_label, in_period, period_bounds
 from stockflow.functions.numbers import margin_pct
-from stockflow.functions.text import group_label, match_key
-from stockflow.operators.common import count_sum, money_sum, rank_rows, top_k
+from stockflow.functions.text import match_key
+from stockflow.operators.common import count_sum, money_sum, name_groups, rank_rows, top_k
 from stockflow.sources.schemas import MONEY_SUM
 
 
@@ -60,19 +60,14 @@ def daily_sales(invoice_lines: DataFrame, start: dt.date, end: dt.date) -> DataF
 
 def category_performance(invoice_lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per line category in a range: sales, cost, profit, units, margin, ranked by sales."""
-    grouped = (
-        invoice_lines.filter(in_period("date", start, end))
-        .groupBy(match_key("category").alias("key"))
-        .agg(
-            group_label("category").alias("category"),
-            money_sum("total_sales").alias("sales"),
-            money_sum("total_cost").alias("cost"),
-            money_sum("profit").alias("profit"),
-            count_sum("qty_sold").alias("qty"),
-        )
-        .drop("key")
-        .withColumn("margin", margin_pct("profit", "sales"))
+    lines = invoice_lines.filter(in_period("date", start, end))
+    sums = lines.groupBy(match_key("category").alias("key")).agg(
+        money_sum("total_sales").alias("sales"),
+        money_sum("total_cost").alias("cost"),
+        money_sum("profit").alias("profit"),
+        count_sum("qty_sold").alias("qty"),
     )
+    grouped = name_groups(sums, lines, "category").withColumn("margin", margin_pct("profit", "sales"))
     return rank_rows(grouped, [F.desc("sales"), F.asc_nulls_first("category")])
 
 

@@ -9,13 +9,12 @@ spread over many tasks by partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.numbers import scan_quantity
 from stockflow.functions.text import match_key, strip_scan
 from stockflow.operators.common import count_sum, money_sum
-from stockflow.operators.sequencing import number_within
 from stockflow.session import materialize
 from stockflow.sources.schemas import MONEY, MONEY_SUM
 
@@ -151,11 +150,11 @@ def fold_carts(events: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("_set").isNull() | (F.col("o") > F.col("_set")), F.col("q")).otherwise(F.lit(0))).alias("_adds"),
         )
     )
-    lines = number_within(lines, ["cart_id"], [F.col("_created")], "_position")
+    place = F.row_number().over(Window.partitionBy("cart_id").orderBy("_created"))  # a cart has few lines
     return lines.select(
         "cart_id",
         F.col("_product.product_barcode").alias("barcode"),
-        F.col("_position").cast("int").alias("position"),
+        place.alias("position"),
         (F.coalesce(F.col("_set_q"), F.lit(0)) + F.col("_adds")).cast("int").alias("qty"),
         F.col("_product.selling_price").cast(MONEY).alias("selling_price"),
         F.col("_product.unit_cost").cast(MONEY).alias("unit_cost"),

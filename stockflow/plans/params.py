@@ -24,6 +24,8 @@ LEDGER_CATEGORY = "Beverages"
 LEDGER_STATUS = "low"
 ROW_SEARCH_TEXT = "wa"
 DEAD_STOCK_DAYS = 30
+SHIFT_GAP_HOURS = 6
+PLAN_AS_OF = dt.date(2025, 11, 30)  # leaves four weeks of sales to compare the forecast with
 
 # Values substituted into the reference SQL of the parameterised queries.
 SQL_PARAMS = {

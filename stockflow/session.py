@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -93,14 +94,23 @@ def work_root(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark)}/stockflow/{job}/{uuid.uuid4().hex}"
 
 
+def job_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder of a job that adds to one set of tables, the same on every run.
+
+    A run after a stop finds there what earlier runs have committed.
+    """
+    digest = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:32]
+    return f"{checkpoint_dir(spark)}/stockflow/{job}/{digest}"
+
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make stockflow importable on the executors of this application, once.
 
-    The numbering pass and the cart fold run Python functions defined in
-    stockflow on the executors. The package is zipped on the driver and added
+    The corpus operators run Python functions defined in stockflow on the
+    executors. The package is zipped on the driver and added
     with addPyFile, as --py-files would, so jobs also run where the executors'
     image lacks it.
     """

@@ -69,31 +69,57 @@ def is_committed(spark: SparkSession, root: str, batch: str) -> bool:
     return listed is not None and listed.filter(F.col("batch") == batch).limit(1).count() > 0
 
 
+class Batch:
+    """New rows for several tables under one root, which readers see all at once or not at all.
+
+    Every part is written to a fresh folder. Only `commit` lists them, in one file, so
+    a run stopped before it leaves folders that no reader looks at. One
+    writer at a time may add to a root.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.now = dt.datetime.now(dt.timezone.utc)
+        self.name = name or f"{self.now:%Y%m%dT%H%M%S%f}"
+        self.attempt = uuid.uuid4().hex[:12]
+        self.parts: list[tuple] = []
+
+    def write(self, part: str, df: DataFrame) -> DataFrame:
+        """Write the rows of one table; later parts can be worked out from the rows returned, as written."""
+        path = f"{self.root}/{part}/batch={self.name}-{self.attempt}"
+        df.write.mode("errorifexists").parquet(path)
+        self.parts.append((self.name, part, path, self.now.replace(tzinfo=None)))
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def commit(self) -> None:
+        """Make all parts visible."""
+        marker = self.spark.createDataFrame(self.parts, _BATCHES)
+        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_batches")
+
+
 def append_batch(frames: dict[str, DataFrame], root: str, batch: str | None = None) -> str:
     """Append one batch of rows to each named table under root, all or nothing.
 
-    Every frame is written to a fresh folder; only when all writes have
-    committed is the batch listed in `root/_batches`. A run stopped half way
-    leaves only unlisted folders, which readers ignore, so rerunning the same
-    input appends it once. A named batch (a stream's batch id, say) that is
-    already listed is not written again.
+    A named batch (a stream's batch id, say) that is already listed is not written again.
     """
-    root = root.rstrip("/")
-    now = dt.datetime.now(dt.timezone.utc)
-    spark = next(iter(frames.values())).sparkSession if frames else None
-    if batch is not None and spark is not None and is_committed(spark, root, batch):
+    spark = next(iter(frames.values())).sparkSession
+    if batch is not None and is_committed(spark, root, batch):
         return batch
-    batch = batch or f"{now:%Y%m%dT%H%M%S%f}"
-    attempt = uuid.uuid4().hex[:12]
-    listed = []
+    made = Batch(spark, root, batch)
     for part, df in frames.items():
-        path = f"{root}/{part}/batch={batch}-{attempt}"
-        df.write.mode("errorifexists").parquet(path)
-        listed.append((batch, part, path, now.replace(tzinfo=None)))
-    if spark is not None:
-        marker = spark.createDataFrame(listed, _BATCHES)
-        marker.coalesce(1).write.mode("append").parquet(f"{root}/_batches")
-    return batch
+        made.write(part, df)
+    made.commit()
+    return made.name
+
+
+def newest_parts(spark: SparkSession, root: str) -> set[str]:
+    """The tables that the newest committed batch under root has rows for."""
+    listed = _listed(spark, root)
+    if listed is None:
+        return set()
+    newest = listed.agg(F.max("committed_at").alias("committed_at"))
+    return {row.part for row in listed.join(newest, "committed_at").select("part").distinct().collect()}
 
 
 def _listed(spark: SparkSession, root: str) -> DataFrame | None:
@@ -126,9 +152,9 @@ def read_batches(spark: SparkSession, root: str, part: str, schema: T.StructType
     return spark.read.schema(schema).parquet(*paths)
 
 
-def latest_batch(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame | None:
+def latest_batch(spark: SparkSession, root: str, part: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Rows of one table in the newest committed batch under root, or None before the first."""
     paths = committed_paths(spark, root, part)
     if not paths:
         return None
-    return spark.read.schema(schema).parquet(paths[-1])
+    return (spark.read.schema(schema) if schema else spark.read).parquet(paths[-1])

@@ -112,6 +112,11 @@ RECEIPT_LINES = T.StructType([
     _f("created_at", T.TimestampType()),
 ])
 
+RECEIPT_SUPPLIERS = T.StructType([
+    _f("line_id", T.LongType()),
+    _f("supplier_id", T.LongType()),
+])
+
 RECEIPT_PAYLOADS = T.StructType([
     _f("payload_id", T.LongType()),
     _f("received_at", T.TimestampType()),
@@ -178,6 +183,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "store_settings": STORE_SETTINGS,
     "invoice_lines": INVOICE_LINES,
     "receipt_lines": RECEIPT_LINES,
+    "receipt_suppliers": RECEIPT_SUPPLIERS,
     "receipt_payloads": RECEIPT_PAYLOADS,
     "sale_forms": SALE_FORMS,
     "scan_log": SCAN_LOG,

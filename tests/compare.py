@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = [
-    "products", "suppliers", "staff", "store_settings", "invoice_lines", "receipt_lines",
+    "products", "suppliers", "staff", "store_settings", "invoice_lines", "receipt_lines", "receipt_suppliers",
     "receipt_payloads", "sale_forms", "scan_log", "item_changes", "void_requests",
 ]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from stockflow.operators import catalog, dashboard, documents, intake, ledger, maintenance, reports, scans
@@ -110,8 +112,30 @@ def test_slips_have_contiguous_lines_per_invoice(spark):
         F.count(F.lit(1)).alias("n"), F.min("line_no").alias("lo"), F.max("line_no").alias("hi"),
         F.countDistinct("line_no").alias("d"))
     lines = duck(folder).execute("SELECT invoice_no, count(*) FROM invoice_lines GROUP BY 1").fetchall()
-    expected = {inv: 7 + 2 * n for inv, n in lines}
+    expected = {inv: 4 + n for inv, n in lines}
     got = {r.invoice_no: (r.n, r.lo, r.hi, r.d) for r in per_invoice.collect()}
     assert got == {inv: (n, 1, n, n) for inv, n in expected.items()}
-    first = slips.filter(F.col("line_no") == 2).select("text").limit(1).collect()[0].text
-    assert first.startswith("No. ")
+
+
+def test_a_slip_as_it_is_printed(spark):
+    # Made-up sale of two items by a known cashier, and one line of which little is known.
+    at = dt.datetime(2025, 3, 2, 14, 5)
+    rows = [(7, "INV-1", "Rice 5 kg", 2, "250.00", "500.00", 1, at), (9, "INV-1", "Carry bag", -1, "1.50", "-1.50", 1, at),
+            (8, "INV-2", None, 1, "3.00", "3.00", None, None)]
+    lines = spark.createDataFrame(rows, "id long, invoice_no string, item_name string, qty_sold int, price string, sum string, cashier_id long, created_at timestamp")
+    lines = lines.selectExpr("*", "CAST(price AS DECIMAL(12,2)) AS selling_price", "CAST(sum AS DECIMAL(12,2)) AS total_sales")
+    staff = spark.createDataFrame([(1, "Ana")], "id long, name string")
+    settings = spark.createDataFrame([("store_name", "Corner")], "setting_key string, setting_value string")
+    slips = export_ops.render_slips(lines, staff, settings, dt.date(2025, 12, 31), "$").orderBy("invoice_no", "line_no").collect()
+    assert "\n".join(r.text for r in slips) == """\
+INV-1  2025-03-02 14:05
+   Qty          Each        Amount  Item
+     2       $250.00       $500.00  Rice 5 kg
+    -1         $1.50        $-1.50  Carry bag
+     1                     $498.50  Sum
+Ana, Corner, 2025
+INV-2
+   Qty          Each        Amount  Item
+     1         $3.00         $3.00  
+     1                       $3.00  Sum
+Corner, 2025"""

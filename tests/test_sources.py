@@ -28,6 +28,30 @@ def test_absent_columns_take_defaults_and_values_stay_exact(spark):
     assert [(f.name, f.dataType) for f in schema.fields] == [(f.name, f.dataType) for f in PRODUCTS.fields]
 
 
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_each_file_takes_its_own_defaults(spark, names):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up product files, only one of which knows levels and flags.
+    pq.write_table(pa.table({"id": pa.array([1], pa.int64())}), os.path.join(folder, f"{names[0]}.parquet"))
+    known = {"id": pa.array([2, 3], pa.int64()), "reorder_level": pa.array([None, 7], pa.int32()), "is_active": pa.array([None, False])}
+    pq.write_table(pa.table(known), os.path.join(folder, f"{names[1]}.parquet"))
+    rows = load_table(spark, "products", folder).orderBy("id").select("id", "reorder_level", "is_active", "unit_cost").collect()
+    assert [tuple(r) for r in rows] == [(1, 0, True, 0), (2, None, None, 0), (3, 7, False, 0)]
+    assert [r.id for r in load_table(spark, "products", folder).filter("is_active AND reorder_level = 0").collect()] == [1]
+    staff = {"id": pa.array([1], pa.int64()), "name": ["A"]}
+    pq.write_table(pa.table(staff), os.path.join(folder, "staff"))
+    assert load_table(spark, "staff", os.path.join(folder, "staff")).first().role == "cashier"
+
+
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_a_wrong_type_in_any_file_is_an_error(spark, names):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(pa.table({"id": pa.array([1], pa.int64())}), os.path.join(folder, f"{names[0]}.parquet"))
+    pq.write_table(pa.table({"id": pa.array([1], pa.int32())}), os.path.join(folder, f"{names[1]}.parquet"))
+    with pytest.raises(SchemaMismatch):
+        load_table(spark, "products", folder)
+
+
 def test_a_column_of_another_type_is_an_error(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     pq.write_table(pa.table({"id": pa.array([1], pa.int64()), "unit_cost": pa.array([1.5], pa.float64())}),
