@@ -24,8 +24,8 @@ from stockflow.session import ship_package
 
 RUN_SENTENCES = 3
 RUN_WORDS = 12
-LONG_SENTENCE_WORDS = 8
-CUT_WINDOW = 6
+LONG_SENTENCE_WORDS = 12
+CUT_WINDOW = 8
 _BASE = 0x9E3779B97F4A7C15
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]*\s*")
 _WORD = re.compile(r"\s*\S+\s*")
