@@ -10,28 +10,55 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_ID = 1
-CACHED_RUNS = 1_000_000
+CACHED_RUNS = 200_000
 
 
 @functools.lru_cache(maxsize=1)
 def _tokenizer(path: str):
+    """The tokenizer, whether each id ends a word, and two tables of runs encoded: those of late, and older ones."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
+    tokenizer = Tokenizer.from_file(path)
+    ends_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    ends_word[[k for token, k in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    return tokenizer, ends_word, [{}, {}]
+
+
+def _encode(runs: list[str], path: str) -> list[bytes]:
+    """The ids of each run, of which those of letters alone are encoded as one text.
+
+    That is faster than one by one. Each of them is one word, so their ids are told apart by where
+    words end; should the number of words differ, they are encoded apart after all.
+    """
+    tokenizer, ends_word, _ = _tokenizer(path)
+    found = dict.fromkeys(runs)
+    words = [run for run in runs if run.isalpha()]
+    ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+    ends = np.flatnonzero(ends_word[ids]) + 1 if len(ids) else np.zeros(0, np.int64)
+    if len(ends) == len(words):
+        data, stops = ids.tobytes(), (ends * 4).tolist()
+        found.update(zip(words, map(data.__getitem__, map(slice, [0, *stops[:-1]], stops)), strict=True))
+    rest = [run for run, ids in found.items() if ids is None]
+    for run, one in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+        found[run] = np.array(one.ids, "<u4").tobytes()
+    return list(found.values())
 
 
 def _encoded(runs: list[str], path: str) -> list[bytes]:
-    """The ids of each run of characters, as little-endian 32-bit numbers."""
-    tokenizer, known = _tokenizer(path)
-    if len(known) > CACHED_RUNS:
-        known.clear()
-    new = [run for run in runs if run not in known]
+    """The ids of each of some distinct runs of characters, as little-endian 32-bit numbers."""
+    known = _tokenizer(path)[2]
+    late, older = known
+    if len(late) > CACHED_RUNS:  # what wasn't needed since the last change is forgotten
+        late, older = known[:] = {}, late
+    found = [late.get(run) or older.get(run) for run in runs]
+    new = [k for k, ids in enumerate(found) if ids is None]
     for start in range(0, len(new), 10_000):
         part = new[start:start + 10_000]
-        for run, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-            known[run] = np.array(found.ids, "<u4").tobytes()
-    return [known[run] for run in runs]
+        for k, ids in zip(part, _encode([runs[k] for k in part], path), strict=True):
+            found[k] = ids
+    late.update(zip(runs, found, strict=True))
+    return found
 
 
 def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
