@@ -8,14 +8,18 @@ location, never over its own input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import itertools
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import SCAN_WHITESPACE, match_key
 from stockflow.operators.catalog import TEXT_FIELDS, clean_items
+from stockflow.operators.components import connected_components
 from stockflow.operators.ledger import inventory_ledger, is_active, stock_movements
-from stockflow.operators.sequencing import assign_ids, number_within
-from stockflow.session import materialize
+from stockflow.operators.sequencing import assign_ids
+from stockflow.session import materialize, ship_package
 from stockflow.sources.schemas import SETTING_KEYS
 
 ITEM_FIELDS = TEXT_FIELDS + ["unit_cost", "selling_price", "reorder_level"]
@@ -98,6 +102,11 @@ def deleted_ids(decisions: DataFrame, target: str) -> DataFrame:
     )
 
 
+def without_voided(lines: DataFrame, decisions: DataFrame, target: str) -> DataFrame:
+    """The lines of one table that no decision deletes."""
+    return lines.join(deleted_ids(decisions, target), "id", "left_anti")
+
+
 def process_void_requests(void_requests: DataFrame, staff: DataFrame, invoice_lines: DataFrame,
                           receipt_lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Returns (decisions, next invoice_lines, next receipt_lines).
@@ -105,9 +114,7 @@ def process_void_requests(void_requests: DataFrame, staff: DataFrame, invoice_li
     Single lines go, never whole invoices; the other lines of a document stay.
     """
     decisions = void_decisions(void_requests, staff, invoice_lines, receipt_lines)
-    next_sales = invoice_lines.join(deleted_ids(decisions, "sale"), "id", "left_anti")
-    next_receipts = receipt_lines.join(deleted_ids(decisions, "receipt"), "id", "left_anti")
-    return decisions, next_sales, next_receipts
+    return decisions, without_voided(invoice_lines, decisions, "sale"), without_voided(receipt_lines, decisions, "receipt")
 
 
 def void_lines_restock(void_requests: DataFrame, staff: DataFrame, invoice_lines: DataFrame,
@@ -139,33 +146,59 @@ def void_lines_restock(void_requests: DataFrame, staff: DataFrame, invoice_lines
 # ---------------------------------------------------------------- item master
 
 
-def _changed(new: list[Column], old: list[Column]) -> Column:
-    out = F.lit(False)
-    for n, o in zip(new, old):
-        out = out | ~n.eqNullSafe(o)
-    return out
-
-
-def _holding_intervals(held: DataFrame) -> DataFrame:
-    """[from, until) seq intervals in which each product holds a barcode key.
-
-    Claims are numbered per product without a window, and each is paired with
-    the product's next claim by an equi-join on (product, number + 1).
+def _settle(batches):
+    """Go through each group's holdings and changes in order and say what becomes of every change."""
+    rows = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+    decided = []
+    for _, group in itertools.groupby(rows, key=lambda row: row["root"]):
+        holder: dict[str, int] = {}
+        holds: dict[int, str] = {}
+        for row in group:
+            product, key, reason = row["product"], row["key"], None
+            if row["action"] == "hold":
+                holder[key], holds[product] = product, key
+                continue
+            if row["action"] != "add" and product not in holds:
+                reason = "unknown_id"
+            elif row["action"] != "deactivate" and holder.get(key, product) != product:
+                reason = "duplicate_barcode"
+            elif row["action"] != "deactivate":
+                if holder.get(holds.get(product)) == product:
+                    del holder[holds[product]]
+                holder[key], holds[product] = product, key
+            decided.append((row["seq"], reason))
+        if len(decided) > 10_000:
+            yield _decisions(decided)
+            decided = []
+    yield _decisions(decided)
+
+
+def _decisions(decided: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([seq for seq, _ in decided], pa.int64()), pa.array([why for _, why in decided], pa.string())],
+                                      names=["seq", "found_reason"])
+
+
+def _settled(changes: DataFrame, products: DataFrame) -> DataFrame:
+    """(seq, found_reason) for changes (seq, action, product, key); null means that a change applies.
+
+    Whether a barcode is free and an id exists depends on earlier changes, but only on
+    those linked through shared products and barcodes. Each set of linked changes
+    is gone through in order by one task, whatever the number of sets.
     """
-    numbered = number_within(held, ["product"], [F.asc_nulls_first("seq")], "_n")
-    following = numbered.select(
-        F.col("product").alias("_np"), (F.col("_n") - 1).alias("_nn"), F.col("seq").alias("_until")
-    )
-    return numbered.join(
-        following, (F.col("product") == F.col("_np")) & (F.col("_n") == F.col("_nn")), "left"
-    ).select(
-        F.col("product").alias("_holder"), F.col("key").alias("_hkey"),
-        F.coalesce(F.col("seq"), F.lit(-(1 << 62))).alias("_from"), "_until",
-    )
-
-
-def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: DataFrame,
-                       max_passes: int = 64) -> tuple[DataFrame, DataFrame, DataFrame]:
+    holdings = products.select(F.lit(None).cast("long").alias("seq"), F.lit("hold").alias("action"), F.col("id").alias("product"), match_key("barcode").alias("key"))
+    touched = holdings.join(changes.select("product").distinct(), "product", "left_semi").unionByName(
+        holdings.join(changes.filter("key IS NOT NULL").select("key").distinct(), "key", "left_semi").select(*holdings.columns)).distinct()
+    rows = materialize(touched.unionByName(changes))
+    item, code = F.concat(F.lit("item "), "product"), F.concat(F.lit("code "), "key")
+    links = rows.filter("key IS NOT NULL").select(item.alias("a"), code.alias("b"))
+    roots = connected_components(links).withColumnRenamed("node", "_item")
+    grouped = rows.withColumn("_item", item).join(roots, "_item", "left").withColumn("root", F.coalesce("root", "_item")).drop("_item")
+    ship_package(changes.sparkSession)
+    in_order = grouped.repartition("root").sortWithinPartitions("root", F.asc_nulls_first("seq"), "product")
+    return in_order.mapInArrow(_settle, "seq long, found_reason string")
+
+
+def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply the item change log in seq order.
 
     Returns (next products, refusal log (seq, action, id, reason), barcode
@@ -175,116 +208,54 @@ def apply_item_changes(item_changes: DataFrame, products: DataFrame, staff: Data
     An add needs a non-empty barcode, name, category and unit, and a barcode
     no product holds (inactive ones included). An update overwrites the nine
     fields of an existing id and is refused if another product holds its
-    barcode at that moment. A deactivation clears is_active.
-
-    Whether a barcode is held at a given seq depends on which earlier changes
-    succeeded. Each change depends only on earlier ones, so the outcomes are
-    found by repeating one set-based pass until nothing changes: pass n fixes
-    every change whose chain of dependencies is shorter than n. Each pass
-    joins claims to holding intervals on the barcode key.
+    barcode at that moment. A deactivation clears is_active. Later changes
+    may name the id of an item that was added earlier in the log.
     """
-    allowed = item_changes.join(active_admins(staff), "actor_id", "left_semi").select(F.col("seq").alias("_ok_seq"))
-    known = products.select(F.col("id").alias("_known"))
-    cleaned = clean_items(item_changes).join(allowed, F.col("seq") == F.col("_ok_seq"), "left").join(
-        known, F.col("id") == F.col("_known"), "left"
-    )
+    admins = active_admins(staff).withColumn("_admin", F.lit(True))
     empty = F.lit(False)
     for c in ("barcode", "item_name", "category", "unit"):
         empty = empty | F.coalesce(F.col(c) == "", F.lit(True))
     static = (
-        F.when(F.col("_ok_seq").isNull(), F.lit("not_admin"))
-        .when(F.col("action").isin("update", "deactivate") & F.col("_known").isNull(), F.lit("unknown_id"))
+        F.when(F.col("_admin").isNull(), F.lit("not_admin"))
         .when((F.col("action") == "add") & empty, F.lit("empty_field"))
         .when(~F.col("action").isin("add", "update", "deactivate"), F.lit("unknown_action"))
+        .when((F.col("action") != "add") & F.col("id").isNull(), F.lit("unknown_id"))
     )
-    changes = cleaned.withColumn("static_reason", static).drop("_ok_seq", "_known")
-    changes = materialize(changes)
+    changes = materialize(clean_items(item_changes).join(admins, "actor_id", "left").withColumn("static_reason", static).drop("_admin"))
 
     # New products get ids in seq order, whether or not their add succeeds;
     # refused adds simply never appear, as an auto-increment skips values.
     adds = assign_ids(products, changes.filter(F.col("action") == "add").select("seq"), [F.col("seq")], "new_id")
-    changes = materialize(changes.join(adds, "seq", "left").withColumn(
-        "product", F.when(F.col("action") == "add", F.col("new_id")).otherwise(F.col("id"))
-    ))
-
-    claims = materialize(changes.filter(F.col("action").isin("add", "update") & F.col("static_reason").isNull()).select(
-        "seq", "product", match_key("barcode").alias("key")
-    ))
-    initial = products.select(
-        F.col("id").alias("product"), match_key("barcode").alias("key"), F.lit(None).cast("long").alias("seq")
-    )
-
-    ok = claims.select("seq").withColumn("ok", F.lit(True))
-    for _ in range(max_passes):
-        held = initial.unionByName(claims.join(ok.filter("ok"), "seq", "left_semi"))
-        intervals = _holding_intervals(held)
-        blocked = (
-            claims.join(intervals, F.col("key") == F.col("_hkey"), "inner")
-            .filter(
-                (F.col("_holder") != F.col("product"))
-                & (F.col("_from") < F.col("seq"))
-                & (F.col("_until").isNull() | (F.col("_until") > F.col("seq")))
-            )
-            .select("seq").distinct().withColumn("_blocked", F.lit(True))
-        )
-        new_ok = materialize(claims.select("seq").join(blocked, "seq", "left").select(
-            "seq", F.col("_blocked").isNull().alias("ok")
-        ))
-        moved = new_ok.join(ok.withColumnRenamed("ok", "_was"), "seq").filter(F.col("ok") != F.col("_was")).count()
-        ok = new_ok
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("item change outcomes did not settle; the dependency chain exceeds max_passes")
-
-    outcome = materialize(changes.join(ok, "seq", "left").withColumn(
-        "reason",
-        F.coalesce(F.col("static_reason"), F.when(F.col("ok") == F.lit(False), F.lit("duplicate_barcode"))),
-    ))
-    refused = outcome.filter(F.col("reason").isNotNull()).select("seq", "action", "id", "reason")
-    done = outcome.filter(F.col("reason").isNull())
-
-    # Successful updates: the last one sets the fields; updated_at moves to the
-    # latest update that changed a value relative to the state before it.
-    base = products.select("id", *[F.col(c).alias(f"_o_{c}") for c in ITEM_FIELDS])
-    updates = number_within(
-        done.filter(F.col("action") == "update").select("id", "seq", "changed_at", *ITEM_FIELDS),
-        ["id"], [F.col("seq")], "_n",
-    )
-    before = updates.select(
-        F.col("id").alias("_pid"), (F.col("_n") + 1).alias("_pn"), F.struct(*ITEM_FIELDS).alias("_prev")
-    )
-    updates = updates.join(
-        before, (F.col("id") == F.col("_pid")) & (F.col("_n") == F.col("_pn")), "left"
-    ).join(base, "id", "inner")
-    prev = [F.when(F.col("_pid").isNotNull(), F.col(f"_prev.{c}")).otherwise(F.col(f"_o_{c}")) for c in ITEM_FIELDS]
-    updates = updates.withColumn("_differs", _changed([F.col(c) for c in ITEM_FIELDS], prev))
+    changes = changes.join(adds, "seq", "left").withColumn("product", F.when(F.col("action") == "add", F.col("new_id")).otherwise(F.col("id")))
+    key = F.when(F.col("action") != "deactivate", F.coalesce(match_key("barcode"), F.lit("")))
+    found = _settled(changes.filter("static_reason IS NULL").select("seq", "action", "product", key.alias("key")), products)
+    outcome = materialize(changes.join(found, "seq", "left").withColumn("reason", F.coalesce("static_reason", "found_reason")))
+    refused = outcome.filter("reason IS NOT NULL").select("seq", "action", "id", "reason")
+    done = outcome.filter("reason IS NULL")
+
+    added = done.filter("action = 'add'").select(
+        F.col("product").alias("id"), *ITEM_FIELDS, F.lit(True).alias("is_active"),
+        F.col("changed_at").alias("created_at"), F.col("changed_at").alias("updated_at"))
+    start = products.select(*PRODUCT_COLUMNS).unionByName(added.select(*PRODUCT_COLUMNS))
+    # The last update sets the fields; the time is that of the last change that altered a value.
+    fields, when = F.struct(*ITEM_FIELDS), F.struct("seq", "changed_at")
+    updates = done.filter("action = 'update'").select("id", "seq", "changed_at", fields.alias("new"))
+    before = F.lag("new").over(Window.partitionBy("id").orderBy("seq"))
+    updates = updates.withColumn("before", before).join(start.select("id", fields.alias("first")), "id")
     last = updates.groupBy("id").agg(
-        F.max_by(F.struct(*ITEM_FIELDS), "seq").alias("_new"),
-        F.max(F.when(F.col("_differs"), F.col("changed_at"))).alias("_touched"),
-    )
-    offs = done.filter(F.col("action") == "deactivate").groupBy("id").agg(F.min("changed_at").alias("_off_at"))
-
-    cur = products.join(last, "id", "left").join(offs, "id", "left")
-    was_active = is_active(cur)
-    off_changes = F.col("_off_at").isNotNull() & (F.col("is_active").isNull() | was_active)
-    touched = F.greatest(F.col("_touched"), F.when(off_changes, F.col("_off_at")))
-    next_existing = cur.select(
-        "id",
-        *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in ITEM_FIELDS],
-        F.when(F.col("_off_at").isNotNull(), F.lit(False)).otherwise(F.col("is_active")).alias("is_active"),
-        "created_at",
-        F.coalesce(touched, F.col("updated_at")).alias("updated_at"),
-    )
-    added = done.filter(F.col("action") == "add").select(
-        F.col("new_id").alias("id"), *ITEM_FIELDS,
-        F.lit(True).alias("is_active"), F.col("changed_at").alias("created_at"), F.col("changed_at").alias("updated_at"),
-    )
-    next_products = next_existing.unionByName(added).select(*PRODUCT_COLUMNS)
+        F.max_by("new", "seq").alias("new"), F.max(F.when(F.col("new") != F.coalesce("before", "first"), when)).alias("touched"))
+    offs = done.filter("action = 'deactivate'").groupBy("id").agg(F.min(when).alias("off"))
+    rows = start.join(last, "id", "left").join(offs, "id", "left")
+    off = F.when(F.coalesce("is_active", F.lit(True)), F.col("off"))
+    next_products = rows.select(
+        "id", *[F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in ITEM_FIELDS],
+        F.when(F.col("off").isNotNull(), F.lit(False)).otherwise(F.col("is_active")).alias("is_active"),
+        "created_at", F.coalesce(F.greatest("touched", off)["changed_at"], F.col("updated_at")).alias("updated_at"),
+    ).select(*PRODUCT_COLUMNS)
 
     renames = (
         products.select("id", match_key("barcode").alias("old_key"), F.col("barcode").alias("_old"))
-        .join(next_existing.select("id", F.col("barcode").alias("new_barcode")), "id")
+        .join(last.select("id", F.col("new.barcode").alias("new_barcode")), "id")
         .filter(~F.col("_old").eqNullSafe(F.col("new_barcode")))
         .select("old_key", "new_barcode")
     )

@@ -1,7 +1,7 @@
 """Master-data and void jobs over a folder of store tables.
 
-Jobs that change tables publish each next table as a new version under their
-target folder and never write over their inputs.
+Jobs that change several tables commit them together under their target
+folder and never write over their inputs.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import maintenance
 from stockflow.session import work_root
-from stockflow.sources.published import publish, read_current
+from stockflow.sources.published import Batch
 from stockflow.sources.tables import StoreTables
 
 
@@ -18,13 +18,13 @@ def process_void_requests(spark: SparkSession, tables_dir: str, target: str | No
     """Decide every void request and publish the next line tables and the decision log."""
     tables = StoreTables(spark, tables_dir)
     target = target or work_root(spark, "voids")
-    decisions, sales, receipts = maintenance.process_void_requests(
-        tables.void_requests, tables.staff, tables.invoice_lines, tables.receipt_lines
-    )
-    publish(decisions, f"{target}/decisions")
-    publish(sales, f"{target}/invoice_lines")
-    publish(receipts, f"{target}/receipt_lines")
-    return read_current(spark, f"{target}/decisions")
+    decisions = maintenance.void_decisions(tables.void_requests, tables.staff, tables.invoice_lines, tables.receipt_lines)
+    batch = Batch(spark, target)
+    decided = batch.write("decisions", decisions)
+    batch.write("invoice_lines", maintenance.without_voided(tables.invoice_lines, decided, "sale"))
+    batch.write("receipt_lines", maintenance.without_voided(tables.receipt_lines, decided, "receipt"))
+    batch.commit()
+    return decided
 
 
 def void_lines_restock(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,11 +40,13 @@ def apply_item_changes(spark: SparkSession, tables_dir: str, target: str | None
     tables = StoreTables(spark, tables_dir)
     target = target or work_root(spark, "item_changes")
     products, refused, renames = maintenance.apply_item_changes(tables.item_changes, tables.products, tables.staff)
-    publish(products, f"{target}/products")
-    publish(refused, f"{target}/refused")
-    publish(maintenance.cascade_barcodes(tables.invoice_lines, renames), f"{target}/invoice_lines")
-    publish(maintenance.cascade_barcodes(tables.receipt_lines, renames), f"{target}/receipt_lines")
-    return read_current(spark, f"{target}/products")
+    batch = Batch(spark, target)
+    changed = batch.write("products", products)
+    batch.write("refused", refused)
+    batch.write("invoice_lines", maintenance.cascade_barcodes(tables.invoice_lines, renames))
+    batch.write("receipt_lines", maintenance.cascade_barcodes(tables.receipt_lines, renames))
+    batch.commit()
+    return changed
 
 
 def authorize_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

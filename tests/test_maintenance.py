@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 import re
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from stockflow.operators import maintenance
+from stockflow.operators.components import connected_components
+from stockflow.sources.schemas import ITEM_CHANGES, PRODUCTS, STAFF
 from stockflow.sources.tables import StoreTables
 from tests.compare import assert_same, data_dir, duck
 
@@ -31,9 +36,14 @@ def key(s):
 
 
 def model_item_changes(folder):
-    products = {r["id"]: dict(r) for r in pq.read_table(f"{folder}/products.parquet").to_pylist()}
-    staff = {r["id"]: r for r in pq.read_table(f"{folder}/staff.parquet").to_pylist()}
-    changes = sorted(pq.read_table(f"{folder}/item_changes.parquet").to_pylist(), key=lambda r: r["seq"])
+    products, staff, changes = (pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in ("products", "staff", "item_changes"))
+    return apply_in_order(products, staff, changes)
+
+
+def apply_in_order(products, staff, changes):
+    products = {r["id"]: dict(r) for r in products}
+    staff = {r["id"]: r for r in staff}
+    changes = sorted(changes, key=lambda r: r["seq"])
     holder = {key(p["barcode"]): i for i, p in products.items()}
     next_id = max(products)
     fields = TEXT + ["unit_cost", "selling_price", "reorder_level"]
@@ -93,6 +103,51 @@ def test_item_changes_match_sequential_model(spark, scale):
     assert refused.count() > 0
 
 
+def test_changes_follow_each_other_in_long_chains(spark):
+    # Made-up catalogue and change log: renames that each need the one before, many adds of one barcode,
+    # and an item that is added, edited, deactivated and edited again.
+    at = dt.datetime(2025, 1, 1)
+    columns = [f.name for f in PRODUCTS.fields]
+    cost = Decimal("1.00")
+    products = [dict(zip(columns, (i, f"B{i}", None, "n", "c", "u", None, cost, cost, 0, True, at, at), strict=True)) for i in range(1, 102)]
+    staff = [dict(id=1, name="A", username="a", role="admin", is_active=True, created_at=at, updated_at=at)]
+    log = []
+
+    def change(action, item=None, barcode=None, name="n"):
+        text = {} if action == "deactivate" else dict(barcode=barcode, item_name=name, category="c", unit="u", unit_cost="1", selling_price="1", reorder_level="0")
+        row = dict.fromkeys(f.name for f in ITEM_CHANGES.fields)
+        log.append(row | dict(seq=len(log) + 1, actor_id=1, changed_at=at + dt.timedelta(minutes=len(log)), action=action, id=item) | text)
+
+    change("update", 101, "free")
+    for i in range(100, 0, -1):
+        change("update", i, f"b{i + 1} ")
+    change("update", 50, "B10")
+    change("add", barcode="new", name="first")          # gets id 102
+    change("update", 102, "newer", "second")
+    change("deactivate", 102)
+    change("update", 102, "newer", "third")
+    change("update", 103, "early")                       # before it is added
+    for _ in range(3000):
+        change("add", barcode="Same")
+    change("update", 103, "other")
+    change("add", barcode="same")
+    frames = [spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema)
+              for rows, schema in ((log, ITEM_CHANGES), (products, PRODUCTS), (staff, STAFF))]
+    nxt, refused, _ = maintenance.apply_item_changes(*frames)
+    assert {r.id: r.asDict() for r in nxt.collect()} == apply_in_order(products, staff, log)
+    reasons = Counter(r.reason for r in refused.collect())
+    assert reasons == {"duplicate_barcode": 3000, "unknown_id": 1}
+
+
+def test_components_of_chains_and_stars(spark):
+    chain = [(k, k + 1) for k in range(0, 400)] + [(1000, k) for k in range(1001, 1300)] + [(5000, 5000)]
+    random.Random(3).shuffle(chain)
+    found = defaultdict(set)
+    for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect():
+        found[r.root].add(r.node)
+    assert sorted(map(len, found.values())) == [1, 300, 401]
+
+
 def test_renamed_barcodes_carry_into_lines(spark):
     # Made-up catalogue and lines: product 1 is renamed, a line spelled in another case follows it.
     products = spark.createDataFrame([(1, "AB1"), (2, "CD2")], "id long, barcode string")
