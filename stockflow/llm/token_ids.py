@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 END_ID = 1
 CACHED_RUNS = 200_000
+# Without apostrophes, which may belong to the word, and the marks that special tokens are written with.
+PUNCTUATION_BEHIND_WORD = r"([A-Za-z])([!-&(-/:;=?@\[-`{}~]+)(\s|$)"
 
 
 @functools.lru_cache(maxsize=1)
@@ -65,10 +67,12 @@ def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, END_ID after each, and the place where each text's ids end.
 
     The tokenizer at `path` must treat white space as a boundary that leaves no
-    token: then each distinct run of other characters is encoded once and the
+    token, and cut between a letter and punctuation: then each distinct run of other
+    characters is encoded once, punctuation behind a word apart from it, and the
     ids are the same as for the whole text. Null text counts as empty.
     """
-    runs = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    apart = pc.replace_substring_regex(pc.fill_null(texts, ""), PUNCTUATION_BEHIND_WORD, r"\1 \2\3")
+    runs = pc.ascii_split_whitespace(apart)
     coded = runs.flatten().dictionary_encode()
     table = [np.array([END_ID], "<u4").tobytes(), *_encoded(coded.dictionary.to_pylist(), path)]
     lengths = np.fromiter(map(len, table), np.int64, len(table)) // 4
