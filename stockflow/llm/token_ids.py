@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_ID = 1
-CACHED_RUNS = 200_000
+CACHED_RUNS = 100_000
 # Without apostrophes, which may belong to the word, and the marks that special tokens are written with.
 PUNCTUATION_BEHIND_WORD = r"([A-Za-z])([!-&(-/:;=?@\[-`{}~]+)(\s|$)"
 

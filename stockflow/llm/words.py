@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 _MARKS = re.compile(r"[\W_]+")
 
 

@@ -63,3 +63,24 @@ def test_files_of_an_empty_table(spark, scratch_dir):
     folder = f"{scratch_dir}/{uuid.uuid4().hex}"
     pair_grammar.write_token_files(documents(spark, []), folder, TOKENIZER)
     assert pair_grammar.read_token_files(spark, folder).count() == 0
+
+
+@needs_tokenizer
+def test_ids_equal_those_of_whole_texts(monkeypatch):
+    import random
+
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from stockflow.llm import token_ids
+
+    monkeypatch.setattr(token_ids, "CACHED_RUNS", 100)
+    rng = random.Random(1)
+    parts = [*"abZ'’é́ .,;:!?()[]<>|@#_-=~`\"0\n\t", "<|endoftext|>", "'re", "s'", "word", "İ", "각"]
+    texts = [None, *("".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000))]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    for start in range(0, len(texts), 500):
+        part = texts[start:start + 500]
+        ids, ends = token_ids.encode_texts(pa.array(part), TOKENIZER)
+        found = [one.tolist() for one in np.split(ids, ends[:-1])]
+        assert found == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in part]
