@@ -21,10 +21,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without boilerplate lines; one left without text goes."""
-    cleaned = jobs.without_shared_lines(docs, ("lang", "source", "n_chars"))
+    # Other columns travel as one, so that none can clash with those of the operator.
+    rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("rest")
+    cleaned = jobs.without_shared_lines(docs.select("doc_id", "text", rest), ("rest",))
     emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(" \n\t\r")) == "")
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.filter(F.coalesce(~emptied, F.lit(True))).withColumn("n_chars", n_chars).select(*docs.columns)
+    n_chars = F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("rest.n_chars"))
+    columns = {c: F.col(f"rest.`{c}`") for c in docs.columns} | {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": n_chars}
+    return cleaned.filter(F.coalesce(~emptied, F.lit(True))).select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
