@@ -30,6 +30,8 @@ BAND_ROWS = 4
 PAIRS_PER_MEMBER = 5
 # Similar texts share at least this part of the sum of their shingle counts.
 SHARED_PART = SIMILARITY / (1 + SIMILARITY)
+# Words of 64 bits in the bitmap of a text's shingles.
+BITMAP = ["bits0", "bits1", "bits2", "bits3"]
 ROUNDING = 1e-6
 
 
@@ -86,13 +88,28 @@ def _sketch(batches):
             [part.column("doc_id"), pa.array(content.view(np.int64), mask=~worded), bands], names=["doc_id", "content", "bands"])
 
 
+def bitmaps(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Bitmaps (n x len(BITMAP)) of sets: every element flips one bit.
+
+    Elements that two sets share flip the same bits, so at most as many bits of
+    their bitmaps differ as there are elements in only one of them.
+    """
+    bits = np.zeros(n * len(BITMAP), np.uint64)
+    drawn = mixed(values.astype(np.uint64))
+    word = (drawn >> np.uint64(32)) % np.uint64(len(BITMAP))
+    np.bitwise_xor.at(bits, owner * len(BITMAP) + word.astype(np.int64), np.uint64(1) << (drawn >> np.uint64(58)))
+    return bits.reshape(n, len(BITMAP))
+
+
 def _shingle_sets(batches):
     for part in portions(batches):
         owner, values, _ = weighted_shingles(part.column("text"))
+        values = values.astype(np.uint32)
         offsets = np.searchsorted(owner, np.arange(part.num_rows + 1)).astype(np.int32)
+        bits = bitmaps(owner, values, part.num_rows).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.uint32).view(np.int32)))],
-            names=["doc_id", "shingles"])
+            [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int32))), *map(pa.array, bits.T.copy())],
+            names=["doc_id", "shingles", *BITMAP])
 
 
 def _jaccard(a: Column, b: Column) -> Column:
@@ -150,11 +167,18 @@ def _unmet(members: DataFrame, classes: DataFrame, led: float) -> DataFrame:
 
 
 def _pairs_to_test(unmet: DataFrame, leading: float) -> DataFrame:
-    """Pairs (a, b) of about `leading` members of each bucket with its members of other classes."""
+    """Pairs (a, b) of about `leading` members of each bucket with its members of other classes.
+
+    Pairs whose bitmaps differ in more bits than similar texts have shingles apart are left out.
+    """
     leaders = unmet.filter(F.col("leads") & (F.col("rank") < leading)).select(
-        "bucket", F.col("doc_id").alias("a"), F.col("class").alias("other"), F.col("n").alias("na"), F.col("rest").alias("ra"))
+        "bucket", F.col("doc_id").alias("a"), F.col("class").alias("other"), F.col("n").alias("na"), F.col("rest").alias("ra"),
+        *[F.col(c).alias(f"{c}a") for c in BITMAP])
+    both = F.col("n") + F.col("na")
+    apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}a"))) for c in BITMAP)
     met = unmet.join(leaders, "bucket").filter(F.col("class") != F.col("other"))
-    met = met.filter(F.least("rest", "ra") >= (F.col("n") + F.col("na")) * SHARED_PART - ROUNDING)
+    met = met.filter(F.least("rest", "ra") >= both * SHARED_PART - ROUNDING)
+    met = met.filter(apart <= both * (1 - 2 * SHARED_PART) + ROUNDING)
     return met.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
 
 
@@ -201,7 +225,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     members = stored(banded.join(shared, "bucket").select("bucket", "doc_id", "low").distinct())
     wanted = stored(members.select("doc_id").distinct())
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<int>")
+    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+        _shingle_sets, "doc_id long, shingles array<int>, " + ", ".join(f"{c} long" for c in BITMAP))
                        .dropDuplicates(["doc_id"]))
 
     classes = wanted.withColumn("class", F.col("doc_id"))
@@ -209,7 +234,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     classes = _merge_classes(classes, stored(_similar(pairs, sets)))
 
     unsettled = _several_classes(members, classes).select("doc_id").distinct()
-    members = stored(_rare_shingles(sets.join(unsettled, "doc_id", "left_semi")))
+    members = stored(_rare_shingles(sets.join(unsettled, "doc_id", "left_semi")).join(sets.select("doc_id", *BITMAP), "doc_id"))
     led, leading = 0.0, 4.0
     while led < math.inf:
         unmet = stored(_unmet(members, classes, led))
