@@ -18,7 +18,7 @@ from stockflow.session import materialize, work_root
 from stockflow.sources.published import append_batch, is_committed, latest_batch, read_batches
 from stockflow.sources.tables import StoreTables
 from stockflow.streaming import views
-from stockflow.streaming.io import change_log_sink, change_schema, drain, stream_table
+from stockflow.streaming.io import change_log_sink, change_schema, drain, latest_rows_sink, stream_table
 
 RESTARTS = 1
 
@@ -32,17 +32,17 @@ def _lines(spark: SparkSession, tables: StoreTables, files_per_batch: int | None
 
 def run_stock(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = None) -> None:
     receipts, sales = _lines(spark, tables, files_per_batch)
-    drain(views.stock_stream(receipts, sales), change_log_sink(f"{root}/stock"), f"{root}/stock/_checkpoint")
+    drain(views.stock_stream(receipts, sales), latest_rows_sink(f"{root}/stock", ["key"]), f"{root}/stock/_checkpoint")
 
 
 def run_daily(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = None) -> None:
     _, sales = _lines(spark, tables, files_per_batch)
-    drain(views.daily_sales_stream(sales), change_log_sink(f"{root}/daily"), f"{root}/daily/_checkpoint")
+    drain(views.daily_sales_stream(sales), latest_rows_sink(f"{root}/daily", ["date"]), f"{root}/daily/_checkpoint")
 
 
 def run_invoices(spark: SparkSession, tables: StoreTables, root: str, files_per_batch: int | None = None) -> None:
     _, sales = _lines(spark, tables, files_per_batch)
-    drain(views.invoice_totals_stream(sales), change_log_sink(f"{root}/invoices"), f"{root}/invoices/_checkpoint")
+    drain(views.invoice_totals_stream(sales), latest_rows_sink(f"{root}/invoices", ["invoice_no"]), f"{root}/invoices/_checkpoint")
 
 
 def _snapshot(tables: StoreTables) -> DataFrame:

@@ -69,6 +69,12 @@ def is_committed(spark: SparkSession, root: str, batch: str) -> bool:
     return listed is not None and listed.filter(F.col("batch") == batch).limit(1).count() > 0
 
 
+def has_batches(spark: SparkSession, root: str) -> bool:
+    """Whether any batch is listed under root."""
+    listed = _listed(spark, root)
+    return listed is not None and not listed.isEmpty()
+
+
 class Batch:
     """New rows for several tables under one root, which readers see all at once or not at all.
 

@@ -3,9 +3,10 @@
 Each aggregate runs in update mode with checkpointed state and no watermark:
 a line of any business date, however late, still counts, and the state is
 bounded by the number of barcodes, dates or invoices, not by the lines. The
-sink appends each batch's changed keys once per batch id; reading a view
-takes each key's latest row, and joins the static catalogue only then, so
-products without movement still appear.
+sink appends each batch's changed keys once per batch id and now and then a
+snapshot of all keys; reading a view takes each key's latest row since the last
+snapshot, and joins the static catalogue only then, so products without movement
+still appear.
 """
 
 from __future__ import annotations

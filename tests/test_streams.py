@@ -12,8 +12,9 @@ import pyarrow.parquet as pq
 
 from stockflow.operators import intake, ledger, scans
 from stockflow.plans import streams
+from stockflow.sources.published import Batch
 from stockflow.sources.tables import StoreTables
-from stockflow.streaming import views
+from stockflow.streaming import io, views
 from tests.compare import data_dir
 
 
@@ -59,6 +60,38 @@ def test_ledger_stream_survives_restart_and_late_lines(spark):
     assert sorted(live.collect()) == sorted(batch.collect())
 
 
+def test_views_read_one_snapshot_and_the_changes_after_it(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sink = io.latest_rows_sink(out, ["key"], every=3)
+    schema = io.change_schema(spark.createDataFrame([], "key string, total long"))
+    assert io.latest_by_key(spark, out, schema, ["key"]).count() == 0
+    expected = {}
+    for batch_id in range(11):
+        rows = [(f"k{batch_id % 4}", batch_id), (f"only{batch_id}", -batch_id), (None, 10 * batch_id)]
+        sink(spark.createDataFrame(rows, "key string, total long"), batch_id)
+        expected.update(rows)
+        # The same batch again, as after a restart; its other rows must not count.
+        sink(spark.createDataFrame([("k0", 999)], "key string, total long"), batch_id)
+        if batch_id in (0, 2, 3, 8, 10):
+            live = io.latest_by_key(spark, out, schema, ["key"])
+            assert {r.key: r.total for r in live.collect()} == expected
+            assert live.count() == len(expected)
+            assert io.newest_generation(spark, out) == batch_id // 3
+            assert all(f"generation={batch_id // 3:08d}/" in path for path in live.inputFiles())
+
+
+def test_a_snapshot_that_was_not_committed_is_written_again(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sink = io.latest_rows_sink(out, ["key"], every=1)
+    schema = io.change_schema(spark.createDataFrame([], "key string, total long"))
+    sink(spark.createDataFrame([("a", 1), ("b", 1)], "key string, total long"), 0)
+    # A run that stopped before its commit has left rows in the next generation.
+    Batch(spark, f"{out}/generation=00000001", "000000000001").write("snapshot", spark.createDataFrame([("c", 7, 0)], schema))
+    assert {tuple(r) for r in io.latest_by_key(spark, out, schema, ["key"]).collect()} == {("a", 1), ("b", 1)}
+    sink(spark.createDataFrame([("b", 2)], "key string, total long"), 1)
+    assert {tuple(r) for r in io.latest_by_key(spark, out, schema, ["key"]).collect()} == {("a", 1), ("b", 2)}
+
+
 def test_daily_and_invoice_streams_equal_batch(spark):
     source = data_dir("sf0.001")
     root = landing(source, {"invoice_lines": 3, "receipt_lines": 1})
