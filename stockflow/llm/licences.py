@@ -118,9 +118,8 @@ def find_licences(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_TE
     """
     table = F.broadcast(known_digests(docs.sparkSession, known))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    # Only lines no longer than the longest notice can be one.
-    longest = 2 * max(len(text) for _, text in known if "\n" not in text)
-    lines = F.filter(F.split("text", "\n"), lambda line: (F.octet_length(line) <= longest) & line.rlike(NOTICE_WORD))
+    # Of any length, since a copyright statement before the notice doesn't count.
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE_WORD))
     digests = F.transform(lines, lambda line: F.sha2(canonical(line), 256))
     notices = table.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("digest", "licence"))).alias("names")).first().names
     names = F.create_map(*[F.lit(x) for pair in sorted(notices.items()) for x in pair])
