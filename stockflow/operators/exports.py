@@ -32,10 +32,14 @@ def export_report(ledger: DataFrame, symbol: str = "₱") -> DataFrame:
 
 
 def write_report(report: DataFrame, folder: str) -> dict[str, str]:
-    """Write CSV (with a header) and JSON-lines copies of a report under folder."""
+    """Write CSV (with a header) and JSON-lines copies of a report under folder.
+
+    The CSV copy is made from the JSON one, so the report is worked out once.
+    """
     paths = {"csv": f"{folder}/csv", "json": f"{folder}/json"}
-    report.write.mode("errorifexists").option("header", True).csv(paths["csv"])
     report.write.mode("errorifexists").json(paths["json"])
+    written = report.sparkSession.read.schema(report.schema).json(paths["json"])
+    written.write.mode("errorifexists").option("header", True).csv(paths["csv"])
     return paths
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stockflow.operators import exports
 from stockflow.sources.published import append_batch, publish, read_batches, read_current
 from stockflow.sources.schemas import PRODUCTS
 from stockflow.sources.tables import SchemaMismatch, load_table
@@ -78,3 +79,13 @@ def test_named_batches_append_once(spark):
     append_batch({"posted": rows}, root, batch="000000000007")
     append_batch({"posted": rows}, root)
     assert read_batches(spark, root, "posted", rows.schema).count() == 2
+
+
+def test_both_copies_of_a_report_hold_the_same_rows(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [("1", 'Tea, "green"', "₱1,234.50"), ("2", "two words", "₱0.00"), ("3", "", "₱-1.00")]
+    report = spark.createDataFrame(rows, "barcode string, item_name string, value_text string")
+    paths = exports.write_report(report, out)
+    assert sorted(map(tuple, spark.read.schema(report.schema).json(paths["json"]).collect())) == rows
+    csv = spark.read.schema(report.schema).option("header", True).option("emptyValue", "").csv(paths["csv"])
+    assert sorted((r.barcode, r.item_name or "", r.value_text) for r in csv.collect()) == rows
