@@ -11,7 +11,7 @@ from stockflow.operators.running import HOT_ROWS, running_totals
 from stockflow.sources.schemas import MONEY_SUM
 
 ID_RANGE = 1 << 20    # lines of one day and kind that a slice of a very busy product holds at most
-UNIT_RANGE = 1 << 20  # units of one product that are matched in one task
+UNIT_RANGE = 1 << 18  # units of one product that are matched in one task
 
 
 def _movements(receipt_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
@@ -79,19 +79,24 @@ def fifo_profit(matched: DataFrame) -> DataFrame:
     """
     sold = matched.filter("left.kind = 'out'")
     cost = F.coalesce("entered.unit_cost", "left.unit_cost") * F.col("units").cast("decimal(20,0)")
-    lines = sold.groupBy(F.col("left.line_id").alias("id")).agg(
-        F.first("left").alias("line"), F.sum(cost).cast(MONEY_SUM).alias("fifo_cost"),
-        F.sum(F.when(F.col("entered").isNull(), F.col("units")).otherwise(0)).alias("uncovered"))
-    return lines.select("id", "line.barcode", "fifo_cost", "uncovered",
-                        (F.col("line.total_sales") - F.col("fifo_cost")).cast(MONEY_SUM).alias("fifo_profit"))
+    runs = sold.select(
+        F.col("left.line_id").alias("id"), "left.barcode", "left.total_sales", cost.alias("cost"),
+        F.when(F.col("entered").isNull(), F.col("units")).otherwise(0).alias("uncovered"))
+    # Most lines have one run, so summing before the exchange would only hold a whole file's lines in memory.
+    lines = runs.repartition("id").groupBy("id").agg(
+        F.first("barcode").alias("barcode"), F.first("total_sales").alias("total_sales"),
+        F.sum("cost").cast(MONEY_SUM).alias("fifo_cost"), F.sum("uncovered").alias("uncovered"))
+    return lines.select("id", "barcode", "fifo_cost", "uncovered",
+                        (F.col("total_sales") - F.col("fifo_cost")).cast(MONEY_SUM).alias("fifo_profit"))
 
 
 def stock_layers(matched: DataFrame) -> DataFrame:
     """Units still in stock per line that brought them in, with what they cost."""
-    kept = matched.filter("left IS NULL").groupBy("entered.kind", "entered.line_id").agg(
-        F.first("entered").alias("line"), F.sum("units").alias("units"))
-    return kept.select("kind", "line_id", "line.barcode", "units", "line.unit_cost",
-                       stock_value(F.col("units"), F.col("line.unit_cost")).alias("cost"))
+    runs = matched.filter("left IS NULL").select("entered.kind", "entered.line_id", "entered.barcode", "entered.unit_cost", "units")
+    kept = runs.repartition("kind", "line_id").groupBy("kind", "line_id").agg(
+        F.first("barcode").alias("barcode"), F.sum("units").alias("units"), F.first("unit_cost").alias("unit_cost"))
+    return kept.select("kind", "line_id", "barcode", "units", "unit_cost",
+                       stock_value(F.col("units"), F.col("unit_cost")).alias("cost"))
 
 
 def month_end_stock(products: DataFrame, receipt_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:

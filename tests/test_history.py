@@ -90,6 +90,25 @@ def test_units_are_matched_first_in_first_out(spark, monkeypatch, hot_rows):
     assert last == dict(total)
 
 
+def test_lines_of_a_busy_product_are_spread_over_tasks(spark):
+    day = F.date_add(F.lit(dt.date(2025, 1, 1)), (F.col("id") % 50).cast("int")).alias("date")
+    price = F.lit(2).cast("decimal(12,2)")
+
+    def lines(n, number, units):
+        return spark.range(n).select("id", F.lit("n").alias(number), day, F.lit("A1").alias("barcode"), F.lit(20).alias(units),
+                                     price.alias("unit_cost"), price.alias("total_sales"))
+
+    receipts, sales = lines(200_000, "reference_no", "qty_in"), lines(200_000, "invoice_no", "qty_sold")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for found in (stock_card.stock_card(receipts, sales), stock_card.matched_units(receipts, sales)):
+            rows = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(rows) >= 200_000 and max(rows) <= 0.8 * sum(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+
+
 @pytest.mark.parametrize("block", [500, 2])
 def test_pairs_of_large_baskets(spark, block):
     rng = random.Random(block)
