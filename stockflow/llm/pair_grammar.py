@@ -22,6 +22,7 @@ from stockflow.llm.words import PORTION_BYTES, portions
 from stockflow.session import ship_package
 
 SHARD_TOKENS = 1_000_000
+TEXT_BYTES = 2 * PORTION_BYTES  # encoded at once: a word that comes again in them is looked up once
 LEAST_USES = 16      # a rule that replaces fewer pairs isn't worth its place
 LEAST_GAIN = 0.05    # stop when a pass would shorten the shard by less than this share
 ROW_GROUP_BYTES = 16 << 20
@@ -129,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, shard_t
 
     def shards(batches):
         part, start, count, held = TaskContext.get().partitionId(), 0, 0, []
-        for batch in portions(batches, limit=min(PORTION_BYTES, shard_tokens)):
+        for batch in portions(batches, limit=min(TEXT_BYTES, shard_tokens)):
             ids, ends = encode_texts(batch.column("text"), tokenizer_path)
             held.append((batch.column("doc_id"), ids, ends))
             count += len(ids)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 
 import numpy as np
@@ -10,57 +11,85 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_ID = 1
-CACHED_RUNS = 100_000
+CACHED_RUNS = 800_000  # about 40 MB
+JOINED_WORDS = 100  # the tokenizer takes longer for each word of a long text
 # Without apostrophes, which may belong to the word, and the marks that special tokens are written with.
 PUNCTUATION_BEHIND_WORD = r"([A-Za-z])([!-&(-/:;=?@\[-`{}~]+)(\s|$)"
 
 
+class _Known:
+    """Runs encoded of late: the ids of all in a row, and how many each run has.
+
+    The first entry isn't a run, but the end of a text.
+    """
+
+    def __init__(self):
+        self.runs = pa.array([None], pa.string())
+        self.ids = np.array([END_ID], "<u4")
+        self.lengths = np.ones(1, np.int64)
+        self.used = np.ones(1, bool)
+
+    def add(self, runs: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.runs = pa.concat_arrays([self.runs, runs])
+        self.ids = np.concatenate([self.ids, ids])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.used = np.concatenate([self.used, np.ones(len(runs), bool)])
+
+    def forget_unused(self) -> None:
+        """Keep only what was needed since the last time."""
+        kept = self.used
+        kept[0] = True
+        self.runs, self.ids, self.lengths = self.runs.filter(pa.array(kept)), self.ids[np.repeat(kept, self.lengths)], self.lengths[kept]
+        self.used = np.zeros(len(self.runs), bool)
+
+
 @functools.lru_cache(maxsize=1)
 def _tokenizer(path: str):
-    """The tokenizer, whether each id ends a word, and two tables of runs encoded: those of late, and older ones."""
+    """The tokenizer, whether each id ends a word, and the runs encoded of late."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     ends_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
     ends_word[[k for token, k in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-    return tokenizer, ends_word, [{}, {}]
+    return tokenizer, ends_word, _Known()
+
+
+def _encode(runs: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all runs in a row, and how many each has."""
+    found = [one.ids for one in _tokenizer(path)[0].encode_batch_fast(runs, add_special_tokens=False)]
+    return np.fromiter(itertools.chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
 
 
-def _encode(runs: list[str], path: str) -> list[bytes]:
-    """The ids of each run, of which those of letters alone are encoded as one text.
+def _encode_words(words: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The same for runs of letters alone, many of which are encoded as one text.
 
     That is faster than one by one. Each of them is one word, so their ids are told apart by where
     words end; should the number of words differ, they are encoded apart after all.
     """
-    tokenizer, ends_word, _ = _tokenizer(path)
-    found = dict.fromkeys(runs)
-    words = [run for run in runs if run.isalpha()]
-    ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-    ends = np.flatnonzero(ends_word[ids]) + 1 if len(ids) else np.zeros(0, np.int64)
-    if len(ends) == len(words):
-        data, stops = ids.tobytes(), (ends * 4).tolist()
-        found.update(zip(words, map(data.__getitem__, map(slice, [0, *stops[:-1]], stops)), strict=True))
-    rest = [run for run, ids in found.items() if ids is None]
-    for run, one in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-        found[run] = np.array(one.ids, "<u4").tobytes()
-    return list(found.values())
-
-
-def _encoded(runs: list[str], path: str) -> list[bytes]:
-    """The ids of each of some distinct runs of characters, as little-endian 32-bit numbers."""
+    ids, _ = _encode([" ".join(words[k:k + JOINED_WORDS]) for k in range(0, len(words), JOINED_WORDS)], path)
+    ends = np.flatnonzero(_tokenizer(path)[1][ids]) + 1
+    return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else _encode(words, path)
+
+
+def _places(runs: pa.Array, path: str) -> tuple[np.ndarray, _Known]:
+    """Where each of some distinct runs of characters stands among the known ones, after encoding those that are new."""
     known = _tokenizer(path)[2]
-    late, older = known
-    if len(late) > CACHED_RUNS:  # what wasn't needed since the last change is forgotten
-        late, older = known[:] = {}, late
-    found = [late.get(run) or older.get(run) for run in runs]
-    new = [k for k, ids in enumerate(found) if ids is None]
-    for start in range(0, len(new), 10_000):
-        part = new[start:start + 10_000]
-        for k, ids in zip(part, _encode([runs[k] for k in part], path), strict=True):
-            found[k] = ids
-    late.update(zip(runs, found, strict=True))
-    return found
+    if len(known.runs) > CACHED_RUNS:
+        known.forget_unused()
+    found = pc.index_in(runs, value_set=known.runs)
+    places = pc.fill_null(found, 0).to_numpy()
+    known.used[places] = True
+    places = places.astype(np.int64)
+    is_word = pc.utf8_is_alpha(runs)
+    for kind, encode in ((is_word, _encode_words), (pc.invert(is_word), _encode)):
+        new = np.flatnonzero(pc.and_(found.is_null(), kind))
+        for start in range(0, len(new), 10_000):
+            part = new[start:start + 10_000]
+            texts = runs.take(pa.array(part))
+            places[part] = np.arange(len(part)) + len(known.runs)
+            known.add(texts, *encode(texts.to_pylist(), path))
+    return places, known
 
 
 def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -74,11 +103,10 @@ def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     apart = pc.replace_substring_regex(pc.fill_null(texts, ""), PUNCTUATION_BEHIND_WORD, r"\1 \2\3")
     runs = pc.ascii_split_whitespace(apart)
     coded = runs.flatten().dictionary_encode()
-    table = [np.array([END_ID], "<u4").tobytes(), *_encoded(coded.dictionary.to_pylist(), path)]
-    lengths = np.fromiter(map(len, table), np.int64, len(table)) // 4
-    starts = np.cumsum(lengths) - lengths
-    codes = np.insert(np.asarray(coded.indices).astype(np.int64) + 1, np.asarray(runs.offsets)[1:], 0)
-    n = lengths[codes]
+    places, known = _places(coded.dictionary.cast(pa.string()), path)
+    starts = np.cumsum(known.lengths) - known.lengths
+    codes = np.insert(places[np.asarray(coded.indices)], np.asarray(runs.offsets)[1:], 0)
+    n = known.lengths[codes]
     ends = np.cumsum(n)
-    ids = np.frombuffer(b"".join(table), "<u4")[np.arange(ends[-1]) - np.repeat(ends - n - starts[codes], n)]
+    ids = known.ids[np.arange(ends[-1]) - np.repeat(ends - n - starts[codes], n)]
     return ids, ends[np.asarray(runs.offsets)[1:] + np.arange(len(texts))]

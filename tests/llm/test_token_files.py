@@ -84,3 +84,20 @@ def test_ids_equal_those_of_whole_texts(monkeypatch):
         ids, ends = token_ids.encode_texts(pa.array(part), TOKENIZER)
         found = [one.tolist() for one in np.split(ids, ends[:-1])]
         assert found == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in part]
+
+
+@needs_tokenizer
+def test_words_of_a_large_vocabulary_are_encoded_once(monkeypatch):
+    import pyarrow as pa
+
+    from stockflow.llm import token_ids
+
+    # Made-up words: numbers written with letters.
+    words = [f"{k:06d}".translate(str.maketrans("0123456789", "abcdeiourt")) for k in range(240_000)]
+    texts = [pa.array([" ".join(words[k:k + 60_000])]) for k in range(0, len(words), 60_000)]
+    token_ids._tokenizer.cache_clear()
+    first = [token_ids.encode_texts(text, TOKENIZER)[0].tolist() for text in texts]
+    encoded, encode = [], token_ids._encode
+    monkeypatch.setattr(token_ids, "_encode", lambda runs, path: encoded.extend(runs) or encode(runs, path))
+    assert [token_ids.encode_texts(text, TOKENIZER)[0].tolist() for text in texts] == first
+    assert not [run for run in encoded if run]
