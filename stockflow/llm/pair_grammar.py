@@ -55,11 +55,11 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
             break
         # Ranks of the known pairs in a hash table; of two in one place the more frequent stays for this pass.
         bits = np.uint64(64 - len(known).bit_length() - 2)
-        table = np.zeros(1 << (64 - int(bits)), np.int64)
+        table = np.zeros(1 << (64 - int(bits)), np.int32)
         table[known.view(np.uint64) * _MULTIPLIER >> bits] = np.arange(1, len(known) + 1)
         rank = table[pairs.view(np.uint64) * _MULTIPLIER >> bits]
         rank = np.where(np.append(-2, known)[rank] == pairs, rank, 0)
-        around = np.concatenate([[0], rank, [0]])
+        around = np.pad(rank, 1)
         at = np.flatnonzero((rank > 0) & (rank >= around[:-2]) & (rank >= around[2:]))
         # Places in a row hold the same pair, as in a run of one id: take every second.
         runs = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, at, 0))

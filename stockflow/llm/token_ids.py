@@ -5,59 +5,75 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 END_ID = 1
-CACHED_RUNS = 800_000  # about 40 MB
+CACHED_RUNS = 600_000  # about 150 MB
 JOINED_WORDS = 100  # the tokenizer takes longer for each word of a long text
 # Without apostrophes, which may belong to the word, and the marks that special tokens are written with.
-PUNCTUATION_BEHIND_WORD = r"([A-Za-z])([!-&(-/:;=?@\[-`{}~]+)(\s|$)"
+PUNCTUATION_BEHIND_WORD = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:;=?@\[-`{}~]+)(\s|$)"
+PLAIN_WORDS = re.compile("[a-z ]*")
 
 
 class _Known:
-    """Runs encoded of late: the ids of all in a row, and how many each run has.
+    """Runs encoded of late: the place of each, and by place how many ids it has and those of all in a row.
 
     The first entry isn't a run, but the end of a text.
     """
 
     def __init__(self):
-        self.runs = pa.array([None], pa.string())
+        self.places: dict[str | None, int] = {None: 0}
         self.ids = np.array([END_ID], "<u4")
         self.lengths = np.ones(1, np.int64)
         self.used = np.ones(1, bool)
 
-    def add(self, runs: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
-        self.runs = pa.concat_arrays([self.runs, runs])
-        self.ids = np.concatenate([self.ids, ids])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.used = np.concatenate([self.used, np.ones(len(runs), bool)])
+    def add(self, runs: list[str], coded: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.places.update(zip(runs, itertools.count(len(self.places))))
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in coded)])
+        self.lengths = np.concatenate([self.lengths, *(lengths for _, lengths in coded)])
+        self.used = np.concatenate([self.used, np.zeros(len(runs), bool)])
 
     def forget_unused(self) -> None:
-        """Keep only what was needed since the last time."""
+        """Keep only what came again since the last time."""
         kept = self.used
         kept[0] = True
-        self.runs, self.ids, self.lengths = self.runs.filter(pa.array(kept)), self.ids[np.repeat(kept, self.lengths)], self.lengths[kept]
-        self.used = np.zeros(len(self.runs), bool)
+        self.places = dict(zip(itertools.compress(self.places, kept), itertools.count()))
+        self.ids, self.lengths = self.ids[np.repeat(kept, self.lengths)], self.lengths[kept]
+        self.used = np.zeros(len(self.places), bool)
 
 
 @functools.lru_cache(maxsize=1)
 def _tokenizer(path: str):
-    """The tokenizer, whether each id ends a word, and the runs encoded of late."""
+    """The tokenizer, one for plain words, whether each id ends a word, whether A-Z count as a-z, and the runs encoded of late.
+
+    Plain words need only the model, without normalizing and patterns, unless that gives other ids.
+    """
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import WhitespaceSplit
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     ends_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
     ends_word[[k for token, k in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-    return tokenizer, ends_word, _Known()
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = WhitespaceSplit()
+    letters = " ".join([*ascii_lowercase, ascii_lowercase])
+    ids, upper, alone = (one.encode(text, add_special_tokens=False).ids
+                         for one, text in ((tokenizer, letters), (tokenizer, letters.upper()), (plain, letters)))
+    return tokenizer, plain if alone == ids else tokenizer, ends_word, upper == ids, _Known()
 
 
 def _encode(runs: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all runs in a row, and how many each has."""
-    found = [one.ids for one in _tokenizer(path)[0].encode_batch_fast(runs, add_special_tokens=False)]
+    tokenizer, plain, *_ = _tokenizer(path)
+    if all(map(PLAIN_WORDS.fullmatch, runs)):
+        tokenizer = plain
+    found = [one.ids for one in tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
     return np.fromiter(itertools.chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
 
 
@@ -68,27 +84,28 @@ def _encode_words(words: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
     words end; should the number of words differ, they are encoded apart after all.
     """
     ids, _ = _encode([" ".join(words[k:k + JOINED_WORDS]) for k in range(0, len(words), JOINED_WORDS)], path)
-    ends = np.flatnonzero(_tokenizer(path)[1][ids]) + 1
+    ends = np.flatnonzero(_tokenizer(path)[2][ids]) + 1
     return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else _encode(words, path)
 
 
 def _places(runs: pa.Array, path: str) -> tuple[np.ndarray, _Known]:
     """Where each of some distinct runs of characters stands among the known ones, after encoding those that are new."""
-    known = _tokenizer(path)[2]
-    if len(known.runs) > CACHED_RUNS:
+    *_, ignores_case, known = _tokenizer(path)
+    if len(known.places) > CACHED_RUNS:
         known.forget_unused()
-    found = pc.index_in(runs, value_set=known.runs)
-    places = pc.fill_null(found, 0).to_numpy()
-    known.used[places] = True
-    places = places.astype(np.int64)
-    is_word = pc.utf8_is_alpha(runs)
-    for kind, encode in ((is_word, _encode_words), (pc.invert(is_word), _encode)):
-        new = np.flatnonzero(pc.and_(found.is_null(), kind))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            texts = runs.take(pa.array(part))
-            places[part] = np.arange(len(part)) + len(known.runs)
-            known.add(texts, *encode(texts.to_pylist(), path))
+    if ignores_case:
+        runs = pc.if_else(pc.ascii_is_alpha(runs), pc.ascii_lower(runs), runs)
+    runs = runs.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+    places = np.fromiter(map(known.places.get, runs, itertools.repeat(-1)), np.int64, len(runs))
+    known.used[places[places >= 0]] = True
+    missing = np.flatnonzero(places < 0).tolist()
+    plain, words, others = [], [], []
+    for run in dict.fromkeys(map(runs.__getitem__, missing)):
+        (others if not run.isalpha() else plain if run.isascii() else words).append(run)
+    known.add(plain + words + others, [encode(kind[k:k + 10_000], path)
+                                       for kind, encode in ((plain, _encode_words), (words, _encode_words), (others, _encode))
+                                       for k in range(0, len(kind), 10_000)])
+    places[missing] = [known.places[runs[k]] for k in missing]
     return places, known
 
 

@@ -101,3 +101,36 @@ def test_words_of_a_large_vocabulary_are_encoded_once(monkeypatch):
     monkeypatch.setattr(token_ids, "_encode", lambda runs, path: encoded.extend(runs) or encode(runs, path))
     assert [token_ids.encode_texts(text, TOKENIZER)[0].tolist() for text in texts] == first
     assert not [run for run in encoded if run]
+
+
+@needs_tokenizer
+def test_ids_of_capitals_accents_and_marks_equal_those_of_whole_texts():
+    import random
+
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from stockflow.llm import token_ids
+
+    rng = random.Random(2)
+    # Made-up texts. Some marks join small letters only, and only small letters make a special token.
+    parts = [*"aHJKTWY éÉßÿ×ñ,.!-' \n", "̱", "̌", "́", "̸", "K", "THE", "The", "<|ENDOFTEXT|>", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    ids, ends = token_ids.encode_texts(pa.array(texts), TOKENIZER)
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    found = [one.tolist() for one in np.split(ids, ends[:-1])]
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+
+
+@needs_tokenizer
+def test_a_word_is_encoded_once_whatever_its_case_and_the_punctuation_behind_it(monkeypatch):
+    import pyarrow as pa
+
+    from stockflow.llm import token_ids
+
+    token_ids._tokenizer.cache_clear()
+    encoded, encode = [], token_ids._encode
+    monkeypatch.setattr(token_ids, "_encode", lambda runs, path: encoded.extend(runs) or encode(runs, path))
+    token_ids.encode_texts(pa.array(["Stock stock STOCK, sToCk.", "café, café. café"]), TOKENIZER)
+    token_ids.encode_texts(pa.array(["STock; café!"]), TOKENIZER)
+    assert sorted(" ".join(encoded).split()) == ["!", ",", ".", ";", "café", "stock"]
